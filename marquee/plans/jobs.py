@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import activity as act
 from marquee.operators import catalogue as cat
 from marquee.operators import ratings as rat
 from marquee.operators import rankings as rk
 from marquee.plans.context import Job
+from marquee.sources import metadata as meta
+from marquee.sources.tables import RAW_TABLES
 
 # ---------------------------------------------------------------- ratings
 
@@ -177,3 +180,103 @@ def item_cards(spark: SparkSession, root: str) -> DataFrame:
 def search_titles(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
     return cat.search_titles(job.t.api_calls, job.t.movies)
+
+
+# ---------------------------------------------------------------- metadata
+
+
+def ingest_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Typed metadata from the latest readable fetch; unreadable documents go to quarantine."""
+    job = Job(spark, root)
+    job.store.publish(meta.unreadable(job.t.movie_docs), "movie_docs_quarantine")
+    return job.store.publish_and_read(meta.ingest_metadata(job.t.movie_docs), "movie_metadata")
+
+
+def _posters(job: Job) -> DataFrame:
+    return meta.poster_urls(meta.ingest_metadata(job.t.movie_docs))
+
+
+def poster_urls(spark: SparkSession, root: str) -> DataFrame:
+    return _posters(Job(spark, root))
+
+
+# ---------------------------------------------------------------- activity
+
+
+def lookup_users(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return act.lookup_users(job.t.api_calls, job.t.users)
+
+
+def user_ratings(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return act.user_ratings(job.t.api_calls, job.t.ratings)
+
+
+def user_comments(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return act.user_comments(job.t.api_calls, job.t.comments)
+
+
+def item_comments(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return act.item_comments(job.t.api_calls, job.t.comments, job.t.users)
+
+
+def rating_timeline(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return act.rating_timeline(job.t.users, job.t.ratings, job.t.movies)
+
+
+def page_results(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return act.page_results(act.rating_timeline(job.t.users, job.t.ratings, job.t.movies))
+
+
+def normalise_times(spark: SparkSession, root: str) -> DataFrame:
+    return act.normalise_times(Job(spark, root).t.comments)
+
+
+def comment_activity(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return act.comment_activity(job.t.users, job.t.comments, job.t.movies, _posters(job))
+
+
+def site_totals(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return act.site_totals(job.t.users, job.t.movies, job.t.ratings, job.t.tags)
+
+
+def column_counts(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return act.column_counts({name: getattr(job.t, name) for name in RAW_TABLES})
+
+
+def register_users(spark: SparkSession, root: str) -> DataFrame:
+    """Process the logged sign-ups; accepted users are appended to the users table in one write."""
+    job = Job(spark, root)
+    users = job.store.read_or("users", job.t.users)
+    decided = job.store.publish_and_read(act.register_users(job.t.api_calls, users),
+                                         "registrations")
+    added = decided.filter("accepted").select("user_id", "username")
+    job.store.publish(users.unionByName(added), "users")
+    return decided
+
+
+def append_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Store incoming comments with a timestamp (the run time when unreadable)."""
+    job = Job(spark, root)
+    incoming = act.append_comments(job.t.comments, F.current_timestamp())
+    stored = job.store.read_all("comments_log", incoming.limit(0))
+    fresh = incoming.join(stored.select("comment_id"), "comment_id", "left_anti")
+    job.store.append(fresh, "comments_log")
+    return job.store.read_all("comments_log", incoming.limit(0))
+
+
+def append_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Record normalised tags once per (user, movie, tag); only new triples are appended."""
+    job = Job(spark, root)
+    triples = act.normalised_tags(job.t.tags)
+    stored = job.store.read_all("tags_log", triples.limit(0))
+    job.store.append(act.new_tags(job.t.tags, stored), "tags_log")
+    return triples

@@ -217,3 +217,139 @@ SELECT call_id, CAST(rank AS INTEGER) AS rank, movie_id, title FROM (
          row_number() OVER (PARTITION BY s.call_id ORDER BY m.movie_id) AS rank
   FROM s JOIN movies m ON contains(lower(m.title), s.term))
 WHERE rank <= 10"""
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _id(expr: str) -> str:
+    s = _strip(expr)
+    return f"(CASE WHEN regexp_full_match({s}, '[0-9]+') THEN TRY_CAST({s} AS BIGINT) END)"
+
+
+def _posted(expr: str) -> str:
+    s = _strip(expr)
+    layout = "'(\\d{4}-\\d{2}-\\d{2})[ T](\\d{2}:\\d{2}:\\d{2})Z?'"
+    return f"""(CASE
+  WHEN regexp_full_match({s}, '[0-9]{{10}}') THEN CAST(to_timestamp(CAST({s} AS BIGINT)) AS TIMESTAMP)
+  WHEN regexp_full_match({s}, '[0-9]{{13}}') THEN CAST(epoch_ms(CAST({s} AS BIGINT)) AS TIMESTAMP)
+  WHEN regexp_full_match({s}, {layout})
+    THEN try_strptime(regexp_extract({s}, {layout}, 1) || ' ' || regexp_extract({s}, {layout}, 2),
+                      '%Y-%m-%d %H:%M:%S') END)"""
+
+
+def _tag(expr: str) -> str:
+    return f"lower(regexp_replace({_strip(expr)}, '\\s+', ' ', 'g'))"
+
+
+# Image address of the latest readable fetch of each movie.
+POSTERS = """
+docs AS (
+  SELECT movie_id, fetched_at, doc FROM (
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC) AS rn
+    FROM movie_docs WHERE json_valid(doc)) WHERE rn = 1),
+posters AS (
+  SELECT movie_id,
+    CASE WHEN json_extract_string(doc, '$.status') = 'success'
+          AND json_extract_string(doc, '$.data.movieDetails.movie.backdropPaths[0]') IS NOT NULL
+         THEN 'https://image.tmdb.org/t/p/original'
+              || json_extract_string(doc, '$.data.movieDetails.movie.backdropPaths[0]') END
+      AS poster_url
+  FROM docs)"""
+
+LOOKUP_USERS_SQL = f"""
+WITH l AS (SELECT call_id, {_id('arg')} AS user_id FROM api_calls WHERE route = 'getusername')
+SELECT l.call_id, l.user_id, u.username, u.user_id IS NOT NULL AS found
+FROM l LEFT JOIN users u USING (user_id)"""
+
+USER_RATINGS_SQL = "WITH" + CURRENT + f""",
+q AS (SELECT call_id, {_id('arg')} AS user_id FROM api_calls WHERE route = 'getratings')
+SELECT q.call_id, q.user_id, c.movie_id, c.rating, c.rated_at
+FROM q JOIN cur c USING (user_id)"""
+
+USER_COMMENTS_SQL = f"""
+WITH q AS (SELECT call_id, {_id('arg')} AS user_id FROM api_calls WHERE route = 'getcomments')
+SELECT q.call_id, c.comment_id, c.movie_id, c.body, c.posted
+FROM q JOIN comments c USING (user_id)"""
+
+ITEM_COMMENTS_SQL = f"""
+WITH q AS (SELECT call_id, {_id('arg')} AS movie_id FROM api_calls WHERE route = 'getmvcomments')
+SELECT q.call_id, c.comment_id, c.user_id, u.username, c.body, c.posted
+FROM q JOIN comments c USING (movie_id) LEFT JOIN users u ON u.user_id = c.user_id"""
+
+RATING_TIMELINE_SQL = "WITH" + CURRENT + """
+SELECT c.user_id,
+       CAST(row_number() OVER (PARTITION BY c.user_id ORDER BY c.rated_at DESC, c.seq DESC)
+            AS INTEGER) AS position,
+       c.movie_id, m.title, c.rating, c.rated_at
+FROM cur c LEFT JOIN movies m USING (movie_id)
+WHERE c.user_id IN (SELECT user_id FROM users)"""
+
+PAGE_RESULTS_SQL = "SELECT * FROM (" + RATING_TIMELINE_SQL + ") WHERE position BETWEEN 1 AND 10"
+
+NORMALISE_TIMES_SQL = f"""
+WITH t AS (SELECT comment_id, {_posted('posted')} AS posted_at FROM comments)
+SELECT comment_id, posted_at, strftime(posted_at, '%Y-%m-%d %H:%M:%S') AS posted_text FROM t"""
+
+COMMENT_ACTIVITY_SQL = "WITH" + POSTERS + f""",
+c AS (SELECT *, {_posted('posted')} AS commented_at FROM comments
+      WHERE user_id IN (SELECT user_id FROM users))
+SELECT c.user_id,
+       CAST(row_number() OVER (PARTITION BY c.user_id
+                               ORDER BY c.commented_at DESC NULLS LAST, c.comment_id DESC)
+            AS INTEGER) AS position,
+       c.comment_id, c.movie_id, m.title, p.poster_url, c.body, c.commented_at
+FROM c LEFT JOIN movies m USING (movie_id) LEFT JOIN posters p ON p.movie_id = c.movie_id"""
+
+POSTER_URLS_SQL = "WITH" + POSTERS + """
+SELECT movie_id, poster_url FROM posters"""
+
+APPEND_TAGS_SQL = f"""
+SELECT user_id, movie_id, tag, min(tagged_at) AS tagged_at FROM (
+  SELECT user_id, movie_id, {_tag('tag')} AS tag, tagged_at FROM tags)
+WHERE tag <> '' GROUP BY user_id, movie_id, tag"""
+
+SITE_TOTALS_SQL = f"""
+SELECT 'users' AS metric, count(DISTINCT user_id) AS value FROM users
+UNION ALL SELECT 'movies', count(DISTINCT movie_id) FROM movies
+UNION ALL SELECT 'ratings', count(*) FROM (
+  SELECT DISTINCT user_id, movie_id FROM ratings
+  WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5)
+UNION ALL SELECT 'tags', count(*) FROM (
+  SELECT DISTINCT user_id, movie_id, {_tag('tag')} AS t FROM tags) WHERE t <> ''"""
+
+REGISTER_USERS_SQL = """
+WITH r AS (SELECT call_id, called_at, arg AS username FROM api_calls WHERE route = 'register'),
+firsts AS (SELECT call_id, row_number() OVER (PARTITION BY username
+                                              ORDER BY called_at, call_id) AS k
+           FROM r WHERE username IS NOT NULL AND username <> ''),
+marked AS (
+  SELECT r.*, (f.k = 1 AND r.username NOT IN (SELECT username FROM users)) AS ok
+  FROM r LEFT JOIN firsts f USING (call_id)),
+acc AS (SELECT call_id, row_number() OVER (ORDER BY called_at, call_id) AS pos
+        FROM marked WHERE ok)
+SELECT m.call_id, m.username, coalesce(m.ok, false) AS accepted,
+       CASE WHEN m.ok THEN (SELECT coalesce(max(user_id), 0) FROM users) + a.pos END AS user_id
+FROM marked m LEFT JOIN acc a USING (call_id)"""
+
+
+def _counts(table: str, columns: list[str]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, "
+             f"count({c}) AS n_non_null FROM {table}" for c in columns]
+    return "\nUNION ALL ".join(parts)
+
+
+COLUMN_COUNTS_SQL = "\nUNION ALL ".join([
+    _counts("movies", ["movie_id", "title", "genres"]),
+    _counts("ratings", ["user_id", "movie_id", "rating", "rated_at", "seq"]),
+    _counts("users", ["user_id", "username"]),
+    _counts("comments", ["comment_id", "user_id", "movie_id", "body", "posted"]),
+    _counts("tags", ["user_id", "movie_id", "tag", "tagged_at"]),
+    _counts("movie_docs", ["movie_id", "fetched_at", "doc"]),
+    _counts("user_factors", ["uid", "dim", "num"]),
+    _counts("movie_factors", ["iid", "dim", "num"]),
+    _counts("tag_vectors", ["row_index", "vector"]),
+    _counts("vector_rows", ["row_index", "movie_id"]),
+    _counts("api_calls", ["call_id", "called_at", "route", "user_id", "arg"]),
+])

@@ -102,3 +102,14 @@ class Store:
         """Publish, then return what readers of the table now see."""
         path = self.publish(df, name, version)
         return self.spark.read.parquet(path)
+
+    def append(self, df: DataFrame, name: str, batch: str | None = None) -> str:
+        """Add ``df`` to an append-only table as one committed batch."""
+        return self.publish(df, name, batch)
+
+    def read_all(self, name: str, empty: DataFrame) -> DataFrame:
+        """Every committed batch of an append-only table (``empty`` when there is none)."""
+        paths = [self.version_path(name, v) for v in self.versions(name)]
+        if not paths:
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(*paths)
