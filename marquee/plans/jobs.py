@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import activity as act
+from marquee.operators import als
 from marquee.operators import catalogue as cat
+from marquee.operators import factors as fac
+from marquee.operators import topk
+from marquee.operators import genre as gen
 from marquee.operators import ratings as rat
 from marquee.operators import rankings as rk
 from marquee.plans.context import Job
@@ -280,3 +284,163 @@ def append_tags(spark: SparkSession, root: str) -> DataFrame:
     stored = job.store.read_all("tags_log", triples.limit(0))
     job.store.append(act.new_tags(job.t.tags, stored), "tags_log")
     return triples
+
+
+# ---------------------------------------------------------------- genres
+
+
+def history_genres(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return gen.history_genres(rat.current_ratings(job.t.ratings), cat.explode_genres(job.t.movies))
+
+
+def genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return gen.genre_affinity(job.t.users, rat.current_ratings(job.t.ratings),
+                              cat.explode_genres(job.t.movies))
+
+
+def favourite_genre(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return gen.favourite_genre(gen.genre_affinity(
+        job.t.users, rat.current_ratings(job.t.ratings), cat.explode_genres(job.t.movies)))
+
+
+def _genre_picks(job: Job, current: DataFrame, stats: DataFrame) -> DataFrame:
+    favourites = gen.favourite_genre(
+        gen.genre_affinity(job.t.users, current, cat.exact_genres(job.t.movies)))
+    return gen.recommend_by_genre(favourites, rk.genre_leaders(job.t.movies, stats))
+
+
+def recommend_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    current = rat.current_ratings(job.t.ratings)
+    return _genre_picks(job, current, rk.item_stats_from_current(current))
+
+
+# ---------------------------------------------------------------- collaborative filtering
+
+
+def _stored_vectors(job: Job, rank: int = 5) -> DataFrame:
+    return fac.assemble_factors(fac.unify_ids(job.t.user_factors, job.t.movie_factors), rank)
+
+
+def _all_ids(job: Job, current: DataFrame) -> DataFrame:
+    """Users of the users table and of current ratings; movies likewise."""
+    return (fac.side_ids(fac.USER, (job.t.users, "user_id"), (current, "user_id"))
+            .unionByName(fac.side_ids(fac.MOVIE, (job.t.movies, "movie_id"),
+                                      (current, "movie_id"))))
+
+
+def _rated_ids(current: DataFrame) -> DataFrame:
+    return (fac.side_ids(fac.USER, (current, "user_id"))
+            .unionByName(fac.side_ids(fac.MOVIE, (current, "movie_id"))))
+
+
+def unify_ids(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return fac.unify_ids(job.t.user_factors, job.t.movie_factors)
+
+
+def assemble_factors(spark: SparkSession, root: str) -> DataFrame:
+    return _stored_vectors(Job(spark, root))
+
+
+def init_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Cold-start cells; stored as a new factor snapshot beside the untouched complete cells."""
+    job = Job(spark, root)
+    stored = _stored_vectors(job)
+    cold = fac.init_factors(_all_ids(job, rat.current_ratings(job.t.ratings)), stored)
+    cold = job.store.publish_and_read(cold, "factor_init")
+    job.store.publish(fac.cells_of(stored).unionByName(cold), "factors")
+    return cold
+
+
+def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    current = rat.current_ratings(job.t.ratings)
+    vectors = fac.starting_vectors(_rated_ids(current), _stored_vectors(job))
+    return fac.predict_ratings(current, vectors)
+
+
+def factor_fit_error(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    current = rat.current_ratings(job.t.ratings)
+    vectors = fac.starting_vectors(_rated_ids(current), _stored_vectors(job))
+    return fac.fit_error(fac.predict_ratings(current, vectors))
+
+
+def gradient_step(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    current = rat.current_ratings(job.t.ratings)
+    vectors = fac.starting_vectors(_rated_ids(current), _stored_vectors(job))
+    return fac.gradient_step(current, vectors, lr=0.5)
+
+
+def upsert_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Stored complete cells, plus cold-start cells, with one learning step replaced in."""
+    job = Job(spark, root)
+    current = rat.current_ratings(job.t.ratings)
+    stored = _stored_vectors(job)
+    cold = fac.init_factors(_all_ids(job, current), stored)
+    base = fac.cells_of(stored).unionByName(cold)
+    step = fac.gradient_step(current, fac.assemble_factors(base), lr=0.5)
+    return job.store.publish_and_read(fac.replace_cells(base, step), "factors")
+
+
+def train_factors(spark: SparkSession, root: str, epochs: int = 10, lr: float = 0.01,
+                  rank: int = 5) -> DataFrame:
+    """Repeat the learning step; each finished epoch is stored, so a rerun resumes after it."""
+    job = Job(spark, root)
+    current = job.store.publish_and_read(rat.current_ratings(job.t.ratings), "training_ratings")
+    run = f"factor_training_lr{lr:g}_rank{rank}"
+    done = job.store.versions(run)
+    finished = [int(v.split("-")[1]) for v in done if v.startswith("epoch-")]
+    if finished:
+        last = max(finished)
+        vectors = fac.assemble_factors(job.store.read(run, f"epoch-{last:04d}"), rank)
+    else:
+        last = 0
+        vectors = fac.starting_vectors(_rated_ids(current), _stored_vectors(job, rank), rank)
+    for epoch in range(last + 1, epochs + 1):
+        cells = fac.gradient_step(current, vectors, lr=lr, rank=rank)
+        cells = job.store.publish_and_read(cells, run, f"epoch-{epoch:04d}")
+        vectors = fac.assemble_factors(cells, rank)
+    final = job.store.read(run, f"epoch-{epochs:04d}")
+    return job.store.publish_and_read(final, "factors_trained")
+
+
+def fit_factors_als(spark: SparkSession, root: str) -> DataFrame:
+    """Rank-5 ALS factors of all current ratings, stored as a factor-cell snapshot."""
+    job = Job(spark, root)
+    vectors = als.fit_factors_als(rat.current_ratings(job.t.ratings))
+    cells = job.store.publish_and_read(fac.cells_of(vectors), "factors_als")
+    return fac.assemble_factors(cells)
+
+
+def recommend_by_factors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top-k catalogue movies per user by clamped prediction; then store one learning step."""
+    job = Job(spark, root)
+    current = rat.current_ratings(job.t.ratings)
+    stored = _stored_vectors(job)
+    ids = (fac.side_ids(fac.USER, (job.t.users, "user_id"))
+           .unionByName(fac.side_ids(fac.MOVIE, (job.t.movies, "movie_id"))))
+    vectors = job.store.publish_and_read(fac.starting_vectors(ids, stored), "factor_start")
+    queries = vectors.filter(F.col("side") == fac.USER).select(
+        F.col("id").alias("query_id"), "vector")
+    items = vectors.filter(F.col("side") == fac.MOVIE).select(
+        F.col("id").alias("item_id"), "vector")
+    picks = topk.top_k(queries, items, k, "dot").select(
+        F.col("query_id").alias("user_id"), "rank", F.col("item_id").alias("movie_id"),
+        F.col("score").alias("prediction"))
+    picks = job.store.publish_and_read(picks, "recommend_by_factors")
+    _learn_after_serving(job, current, stored)
+    return picks
+
+
+def _learn_after_serving(job: Job, current: DataFrame, stored: DataFrame) -> None:
+    cold = fac.init_factors(_all_ids(job, current), stored)
+    job.store.publish(cold, "factor_init")
+    base = fac.cells_of(stored).unionByName(cold)
+    step = fac.gradient_step(current, fac.assemble_factors(base), lr=0.5)
+    job.store.publish(fac.replace_cells(base, step), "factors")

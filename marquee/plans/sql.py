@@ -353,3 +353,155 @@ COLUMN_COUNTS_SQL = "\nUNION ALL ".join([
     _counts("vector_rows", ["row_index", "movie_id"]),
     _counts("api_calls", ["call_id", "called_at", "route", "user_id", "arg"]),
 ])
+
+HISTORY_GENRES_SQL = "WITH" + CURRENT + "," + EXPLODED + """
+SELECT c.user_id, c.movie_id, e.genre, c.rating FROM cur c JOIN exploded e USING (movie_id)"""
+
+GENRE_AFFINITY_SQL = "WITH" + CURRENT + "," + EXPLODED + "," + VOCABULARY + """,
+sums AS (SELECT c.user_id, e.genre, sum(c.rating) AS s
+         FROM cur c JOIN exploded e USING (movie_id) GROUP BY 1, 2)
+SELECT u.user_id, v.genre, CAST(v.position AS INTEGER) AS position,
+       CAST(coalesce(s.s, 0) AS DOUBLE) AS score
+FROM (SELECT DISTINCT user_id FROM users) u CROSS JOIN vocab v
+LEFT JOIN sums s ON s.user_id = u.user_id AND s.genre = v.genre"""
+
+FAVOURITE_GENRE_SQL = """
+SELECT user_id, genre, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, position) AS k
+  FROM (""" + GENRE_AFFINITY_SQL + """))
+WHERE k = 1"""
+
+RECOMMEND_BY_GENRE_SQL = "WITH" + STATS + "," + VOCABULARY + "," + EXACT_GENRES + """,
+sums AS (SELECT c.user_id, g.genre, sum(c.rating) AS s
+         FROM cur c JOIN exact_genres g USING (movie_id) GROUP BY 1, 2),
+aff AS (SELECT u.user_id, v.genre, v.position, coalesce(s.s, 0) AS score
+        FROM (SELECT DISTINCT user_id FROM users) u CROSS JOIN vocab v
+        LEFT JOIN sums s ON s.user_id = u.user_id AND s.genre = v.genre),
+fav AS (SELECT user_id, genre FROM (
+          SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, position) AS k
+          FROM aff) WHERE k = 1),
+lead AS (SELECT * FROM (
+  SELECT g.genre, g.movie_id, row_number() OVER (PARTITION BY g.genre
+                                                 ORDER BY s.avg_rating DESC, g.movie_id) AS rank
+  FROM exact_genres g JOIN stats s USING (movie_id)
+  WHERE s.n_ratings >= 200 AND g.genre IN (SELECT genre FROM vocab)) WHERE rank <= 50),
+drawn AS (SELECT f.user_id, f.genre, l.movie_id,
+                 """ + _u("'0:' || f.user_id || ':' || l.movie_id") + """ AS u
+          FROM fav f JOIN lead l USING (genre))
+SELECT user_id, genre, CAST(rank AS INTEGER) AS rank, movie_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY u, movie_id) AS rank FROM drawn)
+WHERE rank <= 10"""
+
+RANK = 5
+
+
+def _dot(a: str, b: str) -> str:
+    return " + ".join(f"{a}[{i}] * {b}[{i}]" for i in range(1, RANK + 1))
+
+
+def _clamp(x: str) -> str:
+    return f"least(5.0, greatest(0.5, {x}))"
+
+
+# Stored cells in one layout, complete vectors, and cold-start cells.
+FACTORS = f"""
+unified AS (
+  SELECT DISTINCT 'user' AS side, {_id('uid')} AS id, dim, num AS value FROM user_factors
+  WHERE {_id('uid')} IS NOT NULL
+  UNION SELECT DISTINCT 'movie', iid, dim, num FROM movie_factors),
+per_dim AS (SELECT side, id, dim, min(value) AS lo, max(value) AS hi FROM unified
+            WHERE dim BETWEEN 1 AND {RANK} GROUP BY side, id, dim),
+complete AS (SELECT side, id, list(lo ORDER BY dim) AS vector FROM per_dim
+             GROUP BY side, id HAVING count(*) = {RANK} AND bool_and(lo = hi))"""
+
+
+def _cold(ids_cte: str) -> str:
+    return f"""
+cold AS (
+  SELECT i.side, i.id, CAST(d.dim AS INTEGER) AS dim,
+         {_u("'0:' || i.side || ':' || i.id || ':' || d.dim")} AS value
+  FROM (SELECT DISTINCT side, id FROM {ids_cte}) i
+  CROSS JOIN (SELECT unnest(range(1, {RANK + 1})) AS dim) d
+  WHERE NOT EXISTS (SELECT 1 FROM complete c WHERE c.side = i.side AND c.id = i.id)),
+cold_vec AS (SELECT side, id, list(value ORDER BY dim) AS vector FROM cold GROUP BY side, id),
+vec AS (SELECT * FROM complete UNION ALL SELECT * FROM cold_vec)"""
+
+
+ALL_IDS = """
+all_ids AS (
+  SELECT 'user' AS side, user_id AS id FROM users UNION SELECT 'user', user_id FROM cur
+  UNION SELECT 'movie', movie_id FROM movies UNION SELECT 'movie', movie_id FROM cur)"""
+
+RATED_IDS = """
+rated_ids AS (SELECT 'user' AS side, user_id AS id FROM cur
+              UNION SELECT 'movie', movie_id FROM cur)"""
+
+UNIFY_IDS_SQL = "WITH" + FACTORS + """
+SELECT side, id, dim, value FROM unified"""
+
+ASSEMBLE_FACTORS_SQL = "WITH" + FACTORS + """
+SELECT side, id, vector FROM complete"""
+
+INIT_FACTORS_SQL = "WITH" + CURRENT + "," + FACTORS + "," + ALL_IDS + "," + _cold("all_ids") + """
+SELECT side, id, dim, value FROM cold"""
+
+PREDICTIONS = CURRENT + "," + FACTORS + "," + RATED_IDS + "," + _cold("rated_ids") + f""",
+pred AS (
+  SELECT c.user_id, c.movie_id, c.rating, c.rated_at, p.vector AS p, q.vector AS q,
+         {_clamp(_dot('p.vector', 'q.vector'))} AS prediction
+  FROM cur c JOIN vec p ON p.side = 'user' AND p.id = c.user_id
+             JOIN vec q ON q.side = 'movie' AND q.id = c.movie_id)"""
+
+PREDICT_RATINGS_SQL = "WITH" + PREDICTIONS + """
+SELECT user_id, movie_id, rating, prediction FROM pred"""
+
+FACTOR_FIT_ERROR_SQL = "WITH" + PREDICTIONS + """
+SELECT count(*) AS n, sqrt(avg((rating - prediction) ^ 2)) AS rmse FROM pred"""
+
+
+def _step(lr: float) -> str:
+    runs = ", ".join(
+        f"sum((rating - prediction) * q[{d}]) OVER w AS g{d}" for d in range(1, RANK + 1))
+    users = "\n  UNION ALL ".join(
+        f"SELECT 'user' AS side, user_id AS id, {d} AS dim, "
+        f"any_value(p[{d}]) + {lr} * sum((rating - prediction) * q[{d}]) AS value "
+        f"FROM pred GROUP BY user_id" for d in range(1, RANK + 1))
+    movies = "\n  UNION ALL ".join(
+        f"SELECT 'movie', movie_id, {d}, "
+        f"any_value(q[{d}]) + avg({lr} * (rating - prediction) * (p[{d}] + {lr} * g{d})) "
+        f"FROM run GROUP BY movie_id" for d in range(1, RANK + 1))
+    return f""",
+run AS (SELECT *, {runs} FROM pred
+        WINDOW w AS (PARTITION BY user_id ORDER BY rated_at, movie_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+step AS (
+  {users}
+  UNION ALL {movies})"""
+
+
+GRADIENT_STEP_SQL = "WITH" + PREDICTIONS + _step(0.5) + """
+SELECT side, id, CAST(dim AS INTEGER) AS dim, value FROM step"""
+
+UPSERT_FACTORS_SQL = "WITH" + CURRENT + "," + FACTORS + "," + ALL_IDS + "," + _cold("all_ids") + f""",
+pred AS (
+  SELECT c.user_id, c.movie_id, c.rating, c.rated_at, p.vector AS p, q.vector AS q,
+         {_clamp(_dot('p.vector', 'q.vector'))} AS prediction
+  FROM cur c JOIN vec p ON p.side = 'user' AND p.id = c.user_id
+             JOIN vec q ON q.side = 'movie' AND q.id = c.movie_id)""" + _step(0.5) + """,
+base AS (SELECT side, id, CAST(generate_subscripts(vector, 1) AS INTEGER) AS dim,
+                unnest(vector) AS value FROM vec)
+SELECT side, id, dim, value FROM base b
+WHERE NOT EXISTS (SELECT 1 FROM step s WHERE s.side = b.side AND s.id = b.id AND s.dim = b.dim)
+UNION ALL SELECT side, id, CAST(dim AS INTEGER), value FROM step"""
+
+RECOMMEND_BY_FACTORS_SQL = "WITH" + CURRENT + "," + FACTORS + """,
+ids AS (SELECT 'user' AS side, user_id AS id FROM users
+        UNION SELECT 'movie', movie_id FROM movies),""" + _cold("ids")[1:] + f""",
+scored AS (
+  SELECT p.id AS user_id, q.id AS movie_id, {_clamp(_dot('p.vector', 'q.vector'))} AS prediction
+  FROM vec p JOIN vec q ON p.side = 'user' AND q.side = 'movie'
+  WHERE p.id IN (SELECT user_id FROM users) AND q.id IN (SELECT movie_id FROM movies))
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+                               ORDER BY round(prediction, 9) DESC, movie_id) AS rank
+  FROM scored) WHERE rank <= 10"""
