@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import activity as act
+from marquee.functions import decimal_id, round_half_up
 from marquee.operators import als
 from marquee.operators import catalogue as cat
+from marquee.operators import content as con
 from marquee.operators import factors as fac
 from marquee.operators import topk
 from marquee.operators import genre as gen
@@ -418,10 +420,7 @@ def fit_factors_als(spark: SparkSession, root: str) -> DataFrame:
     return fac.assemble_factors(cells)
 
 
-def recommend_by_factors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Top-k catalogue movies per user by clamped prediction; then store one learning step."""
-    job = Job(spark, root)
-    current = rat.current_ratings(job.t.ratings)
+def _factor_picks(job: Job, k: int = 10) -> DataFrame:
     stored = _stored_vectors(job)
     ids = (fac.side_ids(fac.USER, (job.t.users, "user_id"))
            .unionByName(fac.side_ids(fac.MOVIE, (job.t.movies, "movie_id"))))
@@ -430,11 +429,16 @@ def recommend_by_factors(spark: SparkSession, root: str, k: int = 10) -> DataFra
         F.col("id").alias("query_id"), "vector")
     items = vectors.filter(F.col("side") == fac.MOVIE).select(
         F.col("id").alias("item_id"), "vector")
-    picks = topk.top_k(queries, items, k, "dot").select(
+    return topk.top_k(queries, items, k, "dot").select(
         F.col("query_id").alias("user_id"), "rank", F.col("item_id").alias("movie_id"),
         F.col("score").alias("prediction"))
-    picks = job.store.publish_and_read(picks, "recommend_by_factors")
-    _learn_after_serving(job, current, stored)
+
+
+def recommend_by_factors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top-k catalogue movies per user by clamped prediction; then store one learning step."""
+    job = Job(spark, root)
+    picks = job.store.publish_and_read(_factor_picks(job, k), "recommend_by_factors")
+    _learn_after_serving(job, rat.current_ratings(job.t.ratings), _stored_vectors(job))
     return picks
 
 
@@ -444,3 +448,146 @@ def _learn_after_serving(job: Job, current: DataFrame, stored: DataFrame) -> Non
     base = fac.cells_of(stored).unionByName(cold)
     step = fac.gradient_step(current, fac.assemble_factors(base), lr=0.5)
     job.store.publish(fac.replace_cells(base, step), "factors")
+
+
+# ---------------------------------------------------------------- tag embeddings
+
+
+def _model_vectors(job: Job) -> DataFrame:
+    """Per-movie vectors of the saved model, read through its row map."""
+    return con.movie_vectors(con.load_item_vectors(job.t.tag_vectors, job.t.vector_rows))
+
+
+def _profiles(job: Job, current: DataFrame, vectors: DataFrame) -> DataFrame:
+    return con.user_profiles(current, vectors, con.vector_length(vectors))
+
+
+def load_item_vectors(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return con.load_item_vectors(job.t.tag_vectors, job.t.vector_rows)
+
+
+def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return _profiles(job, rat.current_ratings(job.t.ratings), _model_vectors(job))
+
+
+def cosine_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    vectors = _model_vectors(job)
+    return con.cosine_neighbours(_profiles(job, rat.current_ratings(job.t.ratings), vectors),
+                                 vectors)
+
+
+def approx_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    vectors = _model_vectors(job)
+    return con.approx_neighbours(_profiles(job, rat.current_ratings(job.t.ratings), vectors),
+                                 vectors)
+
+
+def exclude_seen(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return con.exclude_seen(job.t.tags, rat.current_ratings(job.t.ratings))
+
+
+def _tag_picks(job: Job, current: DataFrame) -> DataFrame:
+    vectors = _model_vectors(job)
+    return con.recommend_by_tag(_profiles(job, current, vectors), vectors, current)
+
+
+def recommend_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    return _tag_picks(job, rat.current_ratings(job.t.ratings))
+
+
+def tag_documents(spark: SparkSession, root: str) -> DataFrame:
+    return con.tag_documents(Job(spark, root).t.tags)
+
+
+def _trained_model(job: Job, dim: int = 32, seed: int = 0) -> DataFrame:
+    """Learn movie vectors from tags and save them as a vector table with its row map."""
+    vectors = con.train_item_vectors(con.tag_documents(job.t.tags), dim, seed)
+    vectors = job.store.publish_and_read(vectors, "tag_model_vectors")
+    rows = dense_rows(vectors)
+    job.store.publish(rows.select("row_index", "movie_id"), "tag_model_rows")
+    job.store.publish(rows.select("row_index", "vector"), "tag_model")
+    return vectors
+
+
+def dense_rows(vectors: DataFrame) -> DataFrame:
+    """Number the movies of a vector table 0, 1, ... by id: the model's row map."""
+    return als.dense_index(vectors, "movie_id", "row_index").join(vectors, "movie_id")
+
+
+def train_item_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return _trained_model(Job(spark, root))
+
+
+def recommend_by_trained_tags(spark: SparkSession, root: str) -> DataFrame:
+    job = Job(spark, root)
+    vectors = _trained_model(job)
+    current = rat.current_ratings(job.t.ratings)
+    return con.recommend_by_tag(_profiles(job, current, vectors), vectors, current)
+
+
+# ---------------------------------------------------------------- front page
+
+
+def _all_picks(job: Job) -> DataFrame:
+    current = job.store.publish_and_read(rat.current_ratings(job.t.ratings), "ratings_current_view")
+    stats = job.store.publish_and_read(rk.item_stats_from_current(current), "item_stats")
+    users = job.t.users
+    parts = [
+        ("top", rk.recommend_from_list(users, rk.top_rated(stats))),
+        ("trend", rk.recommend_from_list(users, rk.most_rated(stats))),
+        ("genre", _genre_picks(job, current, stats)),
+        ("tag", _tag_picks(job, current)),
+        ("cf", _factor_picks(job)),
+    ]
+    out = None
+    for source, df in parts:
+        part = df.select("user_id", F.lit(source).alias("source"), "rank", "movie_id")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def recommend_all(spark: SparkSession, root: str) -> DataFrame:
+    """All five recommendation lists of every user in one table, labelled by source."""
+    job = Job(spark, root)
+    return job.store.publish_and_read(_all_picks(job), "front_page")
+
+
+ROUTE_SOURCES = {"recbytop": "top", "recbytrend": "trend", "recbygenre": "genre",
+                 "recbytag": "tag", "recbycf": "cf"}
+
+
+def answer_recommendation_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged recommendation call answered with its route's list for the caller."""
+    job = Job(spark, root)
+    picks = job.store.publish_and_read(_all_picks(job), "front_page")
+    route = F.col("route")
+    source = None
+    for name, label in ROUTE_SOURCES.items():
+        source = (F.when(route == name, label) if source is None
+                  else source.when(route == name, label))
+    calls = (job.t.api_calls.filter(route.isin(list(ROUTE_SOURCES)))
+             .select("call_id", source.alias("source"),
+                     decimal_id("arg").alias("user_id"))
+             .filter(F.col("user_id").isNotNull())
+             .join(job.t.users.select("user_id"), "user_id", "left_semi"))
+    return (calls.join(picks, ["user_id", "source"], "inner")
+            .select("call_id", "user_id", "rank", "movie_id"))
+
+
+def recommendation_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Display cards for every recommended movie: title, mean to 2 decimals, image address."""
+    job = Job(spark, root)
+    picks = job.store.publish_and_read(_all_picks(job), "front_page")
+    stats = rk.item_stats(job.t.ratings)
+    return (picks
+            .join(job.t.movies.select("movie_id", "title"), "movie_id", "left")
+            .join(stats.select("movie_id", "avg_rating"), "movie_id", "left")
+            .join(_posters(job), "movie_id", "left")
+            .select("user_id", "source", "rank", "movie_id", "title",
+                    round_half_up("avg_rating").alias("avg_rating"), "poster_url"))

@@ -505,3 +505,84 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, prediction FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id
                                ORDER BY round(prediction, 9) DESC, movie_id) AS rank
   FROM scored) WHERE rank <= 10"""
+
+ITEM_VECTORS = """
+loaded AS (SELECT v.row_index, r.movie_id, CAST(v.vector AS DOUBLE[]) AS vector
+           FROM tag_vectors v JOIN vector_rows r USING (row_index)),
+mvec AS (SELECT movie_id, arg_min(vector, row_index) AS vector FROM loaded GROUP BY movie_id),
+cand AS (SELECT * FROM mvec WHERE list_max(list_transform(vector, lambda x: abs(x))) > 0)"""
+
+PROFILES = CURRENT + "," + ITEM_VECTORS + """,
+cells AS (SELECT c.user_id, c.movie_id, generate_subscripts(m.vector, 1) AS i,
+                 unnest(m.vector) AS x
+          FROM cur c JOIN mvec m USING (movie_id)),
+means AS (SELECT user_id, i, avg(x) AS x FROM cells GROUP BY user_id, i),
+profiles AS (
+  SELECT p.user_id, p.vector, n.n_vectors FROM
+    (SELECT user_id, list(x ORDER BY i) AS vector FROM means GROUP BY user_id) p
+    JOIN (SELECT user_id, count(*) AS n_vectors FROM cur JOIN mvec USING (movie_id)
+          GROUP BY user_id) n USING (user_id)),
+near AS (
+  SELECT * FROM (
+    SELECT p.user_id, c.movie_id, list_cosine_similarity(p.vector, c.vector) AS score,
+           row_number() OVER (PARTITION BY p.user_id
+             ORDER BY round(list_cosine_similarity(p.vector, c.vector), 9) DESC, c.movie_id)
+             AS rank
+    FROM profiles p CROSS JOIN cand c
+    WHERE list_max(list_transform(p.vector, lambda x: abs(x))) > 0)
+  WHERE rank <= 30)"""
+
+LOAD_ITEM_VECTORS_SQL = "WITH" + ITEM_VECTORS + """
+SELECT row_index, movie_id, vector FROM loaded"""
+
+USER_PROFILES_SQL = "WITH" + PROFILES + """
+SELECT user_id, vector, n_vectors FROM profiles"""
+
+COSINE_NEIGHBOURS_SQL = "WITH" + PROFILES + """
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, score FROM near"""
+
+RECOMMEND_BY_TAG_SQL = "WITH" + PROFILES + """,
+unseen AS (SELECT * FROM near n
+           WHERE NOT EXISTS (SELECT 1 FROM cur c
+                             WHERE c.user_id = n.user_id AND c.movie_id = n.movie_id))
+SELECT user_id, CAST(k AS INTEGER) AS rank, movie_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rank) AS k FROM unseen)
+WHERE k <= 10"""
+
+EXCLUDE_SEEN_SQL = "WITH" + CURRENT + f"""
+SELECT DISTINCT t.user_id, t.movie_id FROM tags t
+WHERE {_strip('t.tag')} <> ''
+  AND NOT EXISTS (SELECT 1 FROM cur c WHERE c.user_id = t.user_id AND c.movie_id = t.movie_id)"""
+
+TAG_DOCUMENTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM tags),
+n AS (SELECT movie_id, {_tag('tag')} AS token FROM d)
+SELECT movie_id, list(token ORDER BY token) AS tokens,
+       CAST(count(*) AS INTEGER) AS n_tokens
+FROM n WHERE token <> '' GROUP BY movie_id"""
+
+RECOMMEND_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT user_id, '{source}' AS source, rank, movie_id FROM ({query})"
+    for source, query in [("top", RECOMMEND_TOP_RATED_SQL), ("trend", RECOMMEND_TRENDING_SQL),
+                          ("genre", RECOMMEND_BY_GENRE_SQL), ("tag", RECOMMEND_BY_TAG_SQL),
+                          ("cf", RECOMMEND_BY_FACTORS_SQL)])
+
+ANSWER_RECOMMENDATION_CALLS_SQL = f"""
+WITH calls AS (
+  SELECT call_id, {_id('arg')} AS user_id,
+         CASE route WHEN 'recbytop' THEN 'top' WHEN 'recbytrend' THEN 'trend'
+                    WHEN 'recbygenre' THEN 'genre' WHEN 'recbytag' THEN 'tag'
+                    WHEN 'recbycf' THEN 'cf' END AS source
+  FROM api_calls WHERE route IN ('recbytop', 'recbytrend', 'recbygenre', 'recbytag', 'recbycf')),
+picks AS ({RECOMMEND_ALL_SQL})
+SELECT c.call_id, c.user_id, p.rank, p.movie_id
+FROM calls c JOIN picks p ON p.user_id = c.user_id AND p.source = c.source
+WHERE c.user_id IN (SELECT user_id FROM users)"""
+
+RECOMMENDATION_CARDS_SQL = "WITH" + STATS + "," + POSTERS + f""",
+picks AS ({RECOMMEND_ALL_SQL})
+SELECT p.user_id, p.source, p.rank, p.movie_id, m.title,
+       floor(s.avg_rating * 100 + 0.5) / 100 AS avg_rating, o.poster_url
+FROM picks p LEFT JOIN movies m ON m.movie_id = p.movie_id
+LEFT JOIN stats s ON s.movie_id = p.movie_id
+LEFT JOIN posters o ON o.movie_id = p.movie_id"""
