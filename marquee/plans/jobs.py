@@ -24,6 +24,7 @@ from marquee.operators import genre as gen
 from marquee.operators import ratings as rat
 from marquee.operators import rankings as rk
 from marquee.plans.context import Job
+from marquee.streaming import streams
 from marquee.sources import metadata as meta
 from marquee.sources.tables import RAW_TABLES
 
@@ -591,3 +592,31 @@ def recommendation_cards(spark: SparkSession, root: str) -> DataFrame:
             .join(_posters(job), "movie_id", "left")
             .select("user_id", "source", "rank", "movie_id", "title",
                     round_half_up("avg_rating").alias("avg_rating"), "poster_url"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Keep current ratings and per-movie statistics fresh from the rating log as a stream."""
+    job = Job(spark, root)
+    streams.keep_ratings_current(streams.read_log(job.spark, root, "ratings"), job.store,
+                                 job.store.root + "/_streams/ratings")
+    return job.store.read(streams.CURRENT)
+
+
+def stream_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Record tags once per (user, movie, normalised tag) from the tag table as a stream."""
+    job = Job(spark, root)
+    streams.keep_tags(streams.read_log(job.spark, root, "tags"), job.store,
+                      job.store.root + "/_streams/tags")
+    return job.store.read(streams.TAGS)
+
+
+def stream_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Append comments with author names from the comment table as a stream."""
+    job = Job(spark, root)
+    target = job.store.root + "/stream_comments"
+    streams.append_comments_with_names(streams.read_log(job.spark, root, "comments"), job.t.users,
+                                       target, job.store.root + "/_streams/comments")
+    return job.spark.read.parquet(target)

@@ -586,3 +586,11 @@ SELECT p.user_id, p.source, p.rank, p.movie_id, m.title,
 FROM picks p LEFT JOIN movies m ON m.movie_id = p.movie_id
 LEFT JOIN stats s ON s.movie_id = p.movie_id
 LEFT JOIN posters o ON o.movie_id = p.movie_id"""
+
+STREAM_RATINGS_SQL = UPSERT_RATINGS_SQL
+
+STREAM_TAGS_SQL = APPEND_TAGS_SQL
+
+STREAM_COMMENTS_SQL = """
+SELECT c.comment_id, c.user_id, c.movie_id, c.body, c.posted, u.username
+FROM comments c LEFT JOIN users u USING (user_id)"""
