@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import clamp, decimal_id, keyed_uniform
+from marquee.session import materialize
 
 USER = "user"
 MOVIE = "movie"
@@ -125,6 +126,7 @@ def gradient_step(current: DataFrame, vectors: DataFrame, lr: float = 0.5, rank:
             .withColumn("_e", F.col("rating") - clamp(dot(F.col("_p"), F.col("_q"), rank), lo, hi)))
     for d in range(rank):
         rows = rows.withColumn(f"_g{d}", F.col("_e") * F.get(F.col("_q"), d))
+    rows = materialize(rows)
     steps = running_sums(rows, [f"_g{d}" for d in range(rank)])
 
     user_new = (rows.groupBy("user_id")

@@ -100,7 +100,7 @@ def draw_from_pool(users: DataFrame, pools: DataFrame, k: int = 10, seed: int =
         joined = users.crossJoin(F.broadcast(pools))
     scored = F.transform("_pool", lambda m: F.struct(
         keyed_uniform(seed, F.col("user_id"), m).alias("u"), m.alias("movie_id")))
-    picked = joined.withColumn("_picked", F.slice(F.array_sort(scored), 1, k)).drop("_pool")
+    picked = joined.withColumn("_picked", F.slice(F.sort_array(scored), 1, k)).drop("_pool")
     out = picked.select(*[c for c in picked.columns if c != "_picked"],
                         F.posexplode("_picked").alias("_pos", "_p"))
     return (out.withColumn("rank", (F.col("_pos") + 1).cast("int"))
@@ -120,7 +120,7 @@ def sample_fraction(users: DataFrame, ranked_list: DataFrame, fraction: float =
                     n: int = 10, seed: int = 0) -> DataFrame:
     """Per user, a Bernoulli sample of the list (keyed u < fraction), cut to its first ``n`` by rank."""
     pools = ranked_list.groupBy().agg(
-        F.array_sort(F.collect_list(F.struct("rank", "movie_id"))).alias("_pool"))
+        F.sort_array(F.collect_list(F.struct("rank", "movie_id"))).alias("_pool"))
     joined = users.select("user_id").distinct().crossJoin(F.broadcast(pools))
     kept = F.filter("_pool", lambda p: keyed_uniform(seed, F.col("user_id"), p["movie_id"])
                     < F.lit(fraction))

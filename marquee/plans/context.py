@@ -7,7 +7,8 @@ import re
 
 from pyspark.sql import SparkSession
 
-from marquee.session import prepare, storage_root
+from marquee.operators.ratings import current_ratings
+from marquee.session import materialize, prepare, storage_root
 from marquee.sources.store import Store
 from marquee.sources.tables import Tables
 
@@ -32,3 +33,10 @@ class Job:
         self.root = root
         self.t = Tables(self.spark, root)
         self.store = store_for(self.spark, root)
+        self._current = None
+
+    def current(self):
+        """Current ratings of the log, computed once per job and checkpointed."""
+        if self._current is None:
+            self._current = materialize(current_ratings(self.t.ratings))
+        return self._current

@@ -24,6 +24,7 @@ from marquee.operators import genre as gen
 from marquee.operators import ratings as rat
 from marquee.operators import rankings as rk
 from marquee.plans.context import Job
+from marquee.session import materialize
 from marquee.streaming import streams
 from marquee.sources import metadata as meta
 from marquee.sources.tables import RAW_TABLES
@@ -79,42 +80,42 @@ def item_popularity(spark: SparkSession, root: str) -> DataFrame:
 def item_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-movie count and mean of current ratings, stored for cards and rankings."""
     job = Job(spark, root)
-    return job.store.publish_and_read(rk.item_stats(job.t.ratings), "item_stats")
+    return job.store.publish_and_read(rk.item_stats_from_current(job.current()), "item_stats")
 
 
 def min_support(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    return rk.min_support(rk.item_stats(job.t.ratings))
+    return rk.min_support(rk.item_stats_from_current(job.current()))
 
 
 def most_rated(spark: SparkSession, root: str) -> DataFrame:
     """The trending list, published whole."""
     job = Job(spark, root)
-    return job.store.publish_and_read(rk.most_rated(rk.item_stats(job.t.ratings)), "most_rated")
+    return job.store.publish_and_read(rk.most_rated(rk.item_stats_from_current(job.current())), "most_rated")
 
 
 def top_rated(spark: SparkSession, root: str) -> DataFrame:
     """The top-rated list, published whole."""
     job = Job(spark, root)
-    return job.store.publish_and_read(rk.top_rated(rk.item_stats(job.t.ratings)), "top_rated")
+    return job.store.publish_and_read(rk.top_rated(rk.item_stats_from_current(job.current())), "top_rated")
 
 
 def genre_item_stats(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    return rk.genre_item_stats(job.t.movies, rk.item_stats(job.t.ratings))
+    return rk.genre_item_stats(job.t.movies, rk.item_stats_from_current(job.current()))
 
 
 def genre_leaders(spark: SparkSession, root: str) -> DataFrame:
     """Best 50 supported movies per vocabulary genre, published whole."""
     job = Job(spark, root)
-    leaders = rk.genre_leaders(job.t.movies, rk.item_stats(job.t.ratings))
+    leaders = rk.genre_leaders(job.t.movies, rk.item_stats_from_current(job.current()))
     return job.store.publish_and_read(leaders, "genre_leaders")
 
 
 def publish_rankings(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the three rankings from one statistics pass and return them stacked."""
     job = Job(spark, root)
-    stats_path = job.store.publish(rk.item_stats(job.t.ratings), "item_stats")
+    stats_path = job.store.publish(rk.item_stats_from_current(job.current()), "item_stats")
     stats = job.spark.read.parquet(stats_path)
     most = job.store.publish_and_read(rk.most_rated(stats), "most_rated")
     top = job.store.publish_and_read(rk.top_rated(stats), "top_rated")
@@ -131,20 +132,20 @@ def _published(job: Job, name: str, build) -> DataFrame:
 
 def recommend_top_rated(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    pool = rk.top_rated(rk.item_stats(job.t.ratings))
+    pool = rk.top_rated(rk.item_stats_from_current(job.current()))
     return rk.recommend_from_list(job.t.users, pool)
 
 
 def recommend_trending(spark: SparkSession, root: str) -> DataFrame:
     """Ten random movies of the published most-rated list for every user."""
     job = Job(spark, root)
-    pool = _published(job, "most_rated", lambda: rk.most_rated(rk.item_stats(job.t.ratings)))
+    pool = _published(job, "most_rated", lambda: rk.most_rated(rk.item_stats_from_current(job.current())))
     return rk.recommend_from_list(job.t.users, pool)
 
 
 def sample_fraction(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    pool = rk.most_rated(rk.item_stats(job.t.ratings))
+    pool = rk.most_rated(rk.item_stats_from_current(job.current()))
     return rk.sample_fraction(job.t.users, pool)
 
 
@@ -181,7 +182,7 @@ def expand_id_lists(spark: SparkSession, root: str) -> DataFrame:
 def item_cards(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
     return cat.item_cards(cat.expand_id_lists(job.t.api_calls), job.t.movies,
-                          rk.item_stats(job.t.ratings))
+                          rk.item_stats_from_current(job.current()))
 
 
 def search_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -294,19 +295,19 @@ def append_tags(spark: SparkSession, root: str) -> DataFrame:
 
 def history_genres(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    return gen.history_genres(rat.current_ratings(job.t.ratings), cat.explode_genres(job.t.movies))
+    return gen.history_genres(job.current(), cat.explode_genres(job.t.movies))
 
 
 def genre_affinity(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    return gen.genre_affinity(job.t.users, rat.current_ratings(job.t.ratings),
+    return gen.genre_affinity(job.t.users, job.current(),
                               cat.explode_genres(job.t.movies))
 
 
 def favourite_genre(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
     return gen.favourite_genre(gen.genre_affinity(
-        job.t.users, rat.current_ratings(job.t.ratings), cat.explode_genres(job.t.movies)))
+        job.t.users, job.current(), cat.explode_genres(job.t.movies)))
 
 
 def _genre_picks(job: Job, current: DataFrame, stats: DataFrame) -> DataFrame:
@@ -317,7 +318,7 @@ def _genre_picks(job: Job, current: DataFrame, stats: DataFrame) -> DataFrame:
 
 def recommend_by_genre(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    current = rat.current_ratings(job.t.ratings)
+    current = job.current()
     return _genre_picks(job, current, rk.item_stats_from_current(current))
 
 
@@ -353,7 +354,7 @@ def init_factors(spark: SparkSession, root: str) -> DataFrame:
     """Cold-start cells; stored as a new factor snapshot beside the untouched complete cells."""
     job = Job(spark, root)
     stored = _stored_vectors(job)
-    cold = fac.init_factors(_all_ids(job, rat.current_ratings(job.t.ratings)), stored)
+    cold = fac.init_factors(_all_ids(job, job.current()), stored)
     cold = job.store.publish_and_read(cold, "factor_init")
     job.store.publish(fac.cells_of(stored).unionByName(cold), "factors")
     return cold
@@ -361,41 +362,49 @@ def init_factors(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    current = rat.current_ratings(job.t.ratings)
-    vectors = fac.starting_vectors(_rated_ids(current), _stored_vectors(job))
+    current = job.current()
+    vectors = materialize(fac.starting_vectors(_rated_ids(current), _stored_vectors(job)))
     return fac.predict_ratings(current, vectors)
 
 
 def factor_fit_error(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    current = rat.current_ratings(job.t.ratings)
-    vectors = fac.starting_vectors(_rated_ids(current), _stored_vectors(job))
+    current = job.current()
+    vectors = materialize(fac.starting_vectors(_rated_ids(current), _stored_vectors(job)))
     return fac.fit_error(fac.predict_ratings(current, vectors))
 
 
 def gradient_step(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    current = rat.current_ratings(job.t.ratings)
-    vectors = fac.starting_vectors(_rated_ids(current), _stored_vectors(job))
+    current = job.current()
+    vectors = materialize(fac.starting_vectors(_rated_ids(current), _stored_vectors(job)))
     return fac.gradient_step(current, vectors, lr=0.5)
 
 
 def upsert_factors(spark: SparkSession, root: str) -> DataFrame:
     """Stored complete cells, plus cold-start cells, with one learning step replaced in."""
     job = Job(spark, root)
-    current = rat.current_ratings(job.t.ratings)
-    stored = _stored_vectors(job)
-    cold = fac.init_factors(_all_ids(job, current), stored)
-    base = fac.cells_of(stored).unionByName(cold)
-    step = fac.gradient_step(current, fac.assemble_factors(base), lr=0.5)
-    return job.store.publish_and_read(fac.replace_cells(base, step), "factors")
+    return job.store.read("factors", _new_factor_snapshot(job))
+
+
+def _new_factor_snapshot(job: Job) -> str:
+    """Write cold-start cells, then the stored cells with one learning step applied; return
+    the version of the new factor snapshot (earlier snapshots stay readable)."""
+    stored = materialize(_stored_vectors(job))
+    cold = job.store.publish_and_read(fac.init_factors(_all_ids(job, job.current()), stored),
+                                      "factor_init")
+    base = materialize(fac.cells_of(stored).unionByName(cold))
+    step = fac.gradient_step(job.current(), fac.assemble_factors(base), lr=0.5)
+    step = job.store.publish_and_read(step, "factor_step")
+    job.store.publish(fac.replace_cells(base, step), "factors")
+    return job.store.latest("factors")
 
 
 def train_factors(spark: SparkSession, root: str, epochs: int = 10, lr: float = 0.01,
                   rank: int = 5) -> DataFrame:
     """Repeat the learning step; each finished epoch is stored, so a rerun resumes after it."""
     job = Job(spark, root)
-    current = job.store.publish_and_read(rat.current_ratings(job.t.ratings), "training_ratings")
+    current = job.store.publish_and_read(job.current(), "training_ratings")
     run = f"factor_training_lr{lr:g}_rank{rank}"
     done = job.store.versions(run)
     finished = [int(v.split("-")[1]) for v in done if v.startswith("epoch-")]
@@ -416,7 +425,7 @@ def train_factors(spark: SparkSession, root: str, epochs: int = 10, lr: float =
 def fit_factors_als(spark: SparkSession, root: str) -> DataFrame:
     """Rank-5 ALS factors of all current ratings, stored as a factor-cell snapshot."""
     job = Job(spark, root)
-    vectors = als.fit_factors_als(rat.current_ratings(job.t.ratings))
+    vectors = als.fit_factors_als(job.current())
     cells = job.store.publish_and_read(fac.cells_of(vectors), "factors_als")
     return fac.assemble_factors(cells)
 
@@ -439,16 +448,12 @@ def recommend_by_factors(spark: SparkSession, root: str, k: int = 10) -> DataFra
     """Top-k catalogue movies per user by clamped prediction; then store one learning step."""
     job = Job(spark, root)
     picks = job.store.publish_and_read(_factor_picks(job, k), "recommend_by_factors")
-    _learn_after_serving(job, rat.current_ratings(job.t.ratings), _stored_vectors(job))
+    _learn_after_serving(job)
     return picks
 
 
-def _learn_after_serving(job: Job, current: DataFrame, stored: DataFrame) -> None:
-    cold = fac.init_factors(_all_ids(job, current), stored)
-    job.store.publish(cold, "factor_init")
-    base = fac.cells_of(stored).unionByName(cold)
-    step = fac.gradient_step(current, fac.assemble_factors(base), lr=0.5)
-    job.store.publish(fac.replace_cells(base, step), "factors")
+def _learn_after_serving(job: Job) -> None:
+    _new_factor_snapshot(job)
 
 
 # ---------------------------------------------------------------- tag embeddings
@@ -470,26 +475,26 @@ def load_item_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    return _profiles(job, rat.current_ratings(job.t.ratings), _model_vectors(job))
+    return _profiles(job, job.current(), _model_vectors(job))
 
 
 def cosine_neighbours(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
     vectors = _model_vectors(job)
-    return con.cosine_neighbours(_profiles(job, rat.current_ratings(job.t.ratings), vectors),
+    return con.cosine_neighbours(_profiles(job, job.current(), vectors),
                                  vectors)
 
 
 def approx_neighbours(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
     vectors = _model_vectors(job)
-    return con.approx_neighbours(_profiles(job, rat.current_ratings(job.t.ratings), vectors),
+    return con.approx_neighbours(_profiles(job, job.current(), vectors),
                                  vectors)
 
 
 def exclude_seen(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    return con.exclude_seen(job.t.tags, rat.current_ratings(job.t.ratings))
+    return con.exclude_seen(job.t.tags, job.current())
 
 
 def _tag_picks(job: Job, current: DataFrame) -> DataFrame:
@@ -499,7 +504,7 @@ def _tag_picks(job: Job, current: DataFrame) -> DataFrame:
 
 def recommend_by_tag(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    return _tag_picks(job, rat.current_ratings(job.t.ratings))
+    return _tag_picks(job, job.current())
 
 
 def tag_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -528,7 +533,7 @@ def train_item_vectors(spark: SparkSession, root: str) -> DataFrame:
 def recommend_by_trained_tags(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
     vectors = _trained_model(job)
-    current = rat.current_ratings(job.t.ratings)
+    current = job.current()
     return con.recommend_by_tag(_profiles(job, current, vectors), vectors, current)
 
 
@@ -536,7 +541,7 @@ def recommend_by_trained_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _all_picks(job: Job) -> DataFrame:
-    current = job.store.publish_and_read(rat.current_ratings(job.t.ratings), "ratings_current_view")
+    current = job.store.publish_and_read(job.current(), "ratings_current_view")
     stats = job.store.publish_and_read(rk.item_stats_from_current(current), "item_stats")
     users = job.t.users
     parts = [
@@ -585,7 +590,7 @@ def recommendation_cards(spark: SparkSession, root: str) -> DataFrame:
     """Display cards for every recommended movie: title, mean to 2 decimals, image address."""
     job = Job(spark, root)
     picks = job.store.publish_and_read(_all_picks(job), "front_page")
-    stats = rk.item_stats(job.t.ratings)
+    stats = rk.item_stats_from_current(job.current())
     return (picks
             .join(job.t.movies.select("movie_id", "title"), "movie_id", "left")
             .join(stats.select("movie_id", "avg_rating"), "movie_id", "left")

@@ -24,6 +24,7 @@ LOCAL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -62,3 +63,14 @@ def storage_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return checkpoint_dir(spark).rstrip("/") + "/marquee-store"
+
+
+def materialize(df):
+    """Cut the lineage of a DataFrame that later steps read more than once.
+
+    The rows are written by ``checkpoint()`` into the session's checkpoint
+    directory (a shared file system on a cluster), so reuse does not rerun the
+    plan and a lost executor does not force recomputation from the sources.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
