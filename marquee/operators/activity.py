@@ -39,6 +39,19 @@ def user_ratings(calls: DataFrame, ratings: DataFrame) -> DataFrame:
             .select("call_id", "user_id", "movie_id", "rating", "rated_at"))
 
 
+def rated_count_calls(calls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every rated-count request with the number of movies the user rated (0 when none).
+
+    ``counts`` is the per-user result of ``rated_count``; a malformed argument
+    gives a null user and count, an unknown user a count of 0.
+    """
+    asked = requests(calls, "givescoresnumber", "user_id")
+    return (asked.join(counts, "user_id", "left")
+            .select("call_id", "user_id",
+                    F.when(F.col("user_id").isNotNull(), F.coalesce("n_rated", F.lit(0)))
+                    .cast("bigint").alias("n_rated")))
+
+
 def user_comments(calls: DataFrame, comments: DataFrame) -> DataFrame:
     """All comments written by the user of each comment-list request."""
     asked = requests(calls, "getcomments", "user_id").filter(F.col("user_id").isNotNull())

@@ -35,8 +35,16 @@ class Job:
         self.store = store_for(self.spark, root)
         self._current = None
 
-    def current(self):
-        """Current ratings of the log, computed once per job and checkpointed."""
-        if self._current is None:
-            self._current = materialize(current_ratings(self.t.ratings))
-        return self._current
+    def current(self, reused: bool = False):
+        """Current ratings of the log.
+
+        Jobs that read them more than once pass ``reused=True``: the rows are
+        then computed once and checkpointed, and later reads start from there.
+        """
+        if self._current is not None:
+            return self._current
+        current = current_ratings(self.t.ratings)
+        if reused:
+            self._current = materialize(current)
+            return self._current
+        return current

@@ -221,6 +221,12 @@ def user_ratings(spark: SparkSession, root: str) -> DataFrame:
     return act.user_ratings(job.t.api_calls, job.t.ratings)
 
 
+def rated_count_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged rated-count request with the user's number of rated movies."""
+    job = Job(spark, root)
+    return act.rated_count_calls(job.t.api_calls, rat.rated_count(job.t.users, job.t.ratings))
+
+
 def user_comments(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
     return act.user_comments(job.t.api_calls, job.t.comments)
@@ -318,7 +324,7 @@ def _genre_picks(job: Job, current: DataFrame, stats: DataFrame) -> DataFrame:
 
 def recommend_by_genre(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    current = job.current()
+    current = job.current(reused=True)
     return _genre_picks(job, current, rk.item_stats_from_current(current))
 
 
@@ -354,7 +360,7 @@ def init_factors(spark: SparkSession, root: str) -> DataFrame:
     """Cold-start cells; stored as a new factor snapshot beside the untouched complete cells."""
     job = Job(spark, root)
     stored = _stored_vectors(job)
-    cold = fac.init_factors(_all_ids(job, job.current()), stored)
+    cold = fac.init_factors(_all_ids(job, job.current(reused=True)), stored)
     cold = job.store.publish_and_read(cold, "factor_init")
     job.store.publish(fac.cells_of(stored).unionByName(cold), "factors")
     return cold
@@ -362,21 +368,21 @@ def init_factors(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    current = job.current()
+    current = job.current(reused=True)
     vectors = materialize(fac.starting_vectors(_rated_ids(current), _stored_vectors(job)))
     return fac.predict_ratings(current, vectors)
 
 
 def factor_fit_error(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    current = job.current()
+    current = job.current(reused=True)
     vectors = materialize(fac.starting_vectors(_rated_ids(current), _stored_vectors(job)))
     return fac.fit_error(fac.predict_ratings(current, vectors))
 
 
 def gradient_step(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    current = job.current()
+    current = job.current(reused=True)
     vectors = materialize(fac.starting_vectors(_rated_ids(current), _stored_vectors(job)))
     return fac.gradient_step(current, vectors, lr=0.5)
 
@@ -391,10 +397,10 @@ def _new_factor_snapshot(job: Job) -> str:
     """Write cold-start cells, then the stored cells with one learning step applied; return
     the version of the new factor snapshot (earlier snapshots stay readable)."""
     stored = materialize(_stored_vectors(job))
-    cold = job.store.publish_and_read(fac.init_factors(_all_ids(job, job.current()), stored),
+    cold = job.store.publish_and_read(fac.init_factors(_all_ids(job, job.current(reused=True)), stored),
                                       "factor_init")
     base = materialize(fac.cells_of(stored).unionByName(cold))
-    step = fac.gradient_step(job.current(), fac.assemble_factors(base), lr=0.5)
+    step = fac.gradient_step(job.current(reused=True), fac.assemble_factors(base), lr=0.5)
     step = job.store.publish_and_read(step, "factor_step")
     job.store.publish(fac.replace_cells(base, step), "factors")
     return job.store.latest("factors")
@@ -404,7 +410,7 @@ def train_factors(spark: SparkSession, root: str, epochs: int = 10, lr: float =
                   rank: int = 5) -> DataFrame:
     """Repeat the learning step; each finished epoch is stored, so a rerun resumes after it."""
     job = Job(spark, root)
-    current = job.store.publish_and_read(job.current(), "training_ratings")
+    current = job.store.publish_and_read(job.current(reused=True), "training_ratings")
     run = f"factor_training_lr{lr:g}_rank{rank}"
     done = job.store.versions(run)
     finished = [int(v.split("-")[1]) for v in done if v.startswith("epoch-")]
@@ -533,7 +539,7 @@ def train_item_vectors(spark: SparkSession, root: str) -> DataFrame:
 def recommend_by_trained_tags(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
     vectors = _trained_model(job)
-    current = job.current()
+    current = job.current(reused=True)
     return con.recommend_by_tag(_profiles(job, current, vectors), vectors, current)
 
 

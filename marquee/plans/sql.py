@@ -594,3 +594,11 @@ STREAM_TAGS_SQL = APPEND_TAGS_SQL
 STREAM_COMMENTS_SQL = """
 SELECT c.comment_id, c.user_id, c.movie_id, c.body, c.posted, u.username
 FROM comments c LEFT JOIN users u USING (user_id)"""
+
+RATED_COUNT_CALLS_SQL = f"""
+WITH q AS (SELECT call_id, {_id('arg')} AS user_id FROM api_calls WHERE route = 'givescoresnumber'),
+c AS (SELECT user_id, count(DISTINCT movie_id) AS n FROM ratings
+      WHERE rating IS NOT NULL AND rating BETWEEN 0.5 AND 5 GROUP BY user_id)
+SELECT q.call_id, q.user_id,
+       CASE WHEN q.user_id IS NOT NULL THEN coalesce(c.n, 0) END AS n_rated
+FROM q LEFT JOIN c USING (user_id)"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.marquee.store"
@@ -73,4 +74,9 @@ def materialize(df):
     plan and a lost executor does not force recomputation from the sources.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: otherwise writing the checkpoint computes the plan a second time.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

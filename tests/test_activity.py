@@ -25,6 +25,7 @@ CASES = [
     ("site_totals", sql.SITE_TOTALS_SQL),
     ("register_users", sql.REGISTER_USERS_SQL),
     ("column_counts", sql.COLUMN_COUNTS_SQL),
+    ("rated_count_calls", sql.RATED_COUNT_CALLS_SQL),
 ]
 
 
