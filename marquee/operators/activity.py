@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import decimal_id, normalise_tag, parse_posted
-from marquee.operators.positions import number_within
+from marquee.operators.positions import number_all, number_within
 from marquee.operators.ratings import current_ratings, valid_ratings
 
 
@@ -133,8 +133,8 @@ def register_users(calls: DataFrame, users: DataFrame) -> DataFrame:
     """Sign-up requests in (called_at, call_id) order: reject taken, empty or repeated names.
 
     Accepted names get the largest stored id plus their place among accepted
-    requests. The places are numbered per day of ``called_at`` with running
-    offsets, so a large batch is not sorted in one task.
+    requests. The places come from a range-partitioned numbering, so a large
+    batch is not sorted in one task.
     """
     asked = calls.filter(F.col("route") == "register").select(
         "call_id", "called_at", F.col("arg").alias("username"))
@@ -144,10 +144,7 @@ def register_users(calls: DataFrame, users: DataFrame) -> DataFrame:
     taken = users.select("username").distinct().withColumn("_taken", F.lit(True))
     marked = (asked.join(first, "call_id", "left").join(taken, "username", "left")
               .withColumn("accepted", F.col("_first").isNotNull() & F.col("_taken").isNull()))
-    accepted = marked.filter("accepted").withColumn("_all", F.lit(0))
-    numbered = number_within(
-        accepted, "_all", [F.col("called_at"), F.col("call_id")],
-        bucket=F.date_trunc("day", "called_at"), bucket_order=F.col("_bucket").asc())
+    numbered = number_all(marked.filter("accepted"), ["called_at", "call_id"])
     top = users.agg(F.coalesce(F.max("user_id"), F.lit(0)).alias("_max"))
     ids = numbered.crossJoin(F.broadcast(top)).select(
         "call_id", (F.col("_max") + F.col("position")).alias("user_id"))
