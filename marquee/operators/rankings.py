@@ -101,9 +101,12 @@ def draw_from_pool(users: DataFrame, pools: DataFrame, k: int = 10, seed: int =
     scored = F.transform("_pool", lambda m: F.struct(
         keyed_uniform(seed, F.col("user_id"), m).alias("u"), m.alias("movie_id")))
     picked = joined.withColumn("_picked", F.slice(F.sort_array(scored), 1, k)).drop("_pool")
+    # The outer form keeps the optimizer from copying the array expression into
+    # a derived non-empty filter, which would evaluate it twice per user.
     out = picked.select(*[c for c in picked.columns if c != "_picked"],
-                        F.posexplode("_picked").alias("_pos", "_p"))
-    return (out.withColumn("rank", (F.col("_pos") + 1).cast("int"))
+                        F.posexplode_outer("_picked").alias("_pos", "_p"))
+    return (out.filter(F.col("_p").isNotNull())
+            .withColumn("rank", (F.col("_pos") + 1).cast("int"))
             .withColumn("movie_id", F.col("_p.movie_id"))
             .drop("_pos", "_p"))
 
@@ -124,7 +127,8 @@ def sample_fraction(users: DataFrame, ranked_list: DataFrame, fraction: float =
     joined = users.select("user_id").distinct().crossJoin(F.broadcast(pools))
     kept = F.filter("_pool", lambda p: keyed_uniform(seed, F.col("user_id"), p["movie_id"])
                     < F.lit(fraction))
-    return (joined.select("user_id", F.explode(F.slice(kept, 1, n)).alias("_p"))
+    return (joined.select("user_id", F.explode_outer(F.slice(kept, 1, n)).alias("_p"))
+            .filter(F.col("_p").isNotNull())
             .select("user_id", F.col("_p.rank").alias("rank"), F.col("_p.movie_id").alias("movie_id")))
 
 

@@ -2,7 +2,7 @@
 
 A published table is a set of complete versions under ``<root>/<name>/``. A
 version becomes visible only after its data write has committed, when one row
-naming it is appended to the manifest ``<root>/_manifest``. Readers take the
+naming it is appended to the table's manifest ``<root>/<name>/_manifest``. Readers take the
 newest version listed there, so they see either the old or the new table and
 never a partial write; earlier versions stay readable by their id.
 
@@ -45,9 +45,8 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/_manifest"
+    def manifest_path(self, name: str) -> str:
+        return f"{self.root}/{name}/_manifest"
 
     def version_path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/v={version}"
@@ -55,7 +54,7 @@ class Store:
     def versions(self, name: str) -> list[str]:
         """Committed versions of a table, oldest first (a small, bounded list)."""
         try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path(name))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
                 return []
@@ -71,8 +70,9 @@ class Store:
     def publish(self, df: DataFrame, name: str, version: str | None = None,
                 partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new complete version of ``name`` and return its path."""
-        version = version or new_version()
-        if version in self.versions(name):
+        if version is None:
+            version = new_version()
+        elif version in self.versions(name):
             return self.version_path(name, version)
         path = self.version_path(name, version)
         writer = df.write.mode("overwrite")
@@ -82,7 +82,7 @@ class Store:
         entry = self.spark.createDataFrame(
             [(name, version, None, None)], MANIFEST_SCHEMA
         ).withColumn("committed_at", F.current_timestamp())
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        entry.coalesce(1).write.mode("append").parquet(self.manifest_path(name))
         return path
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
