@@ -393,10 +393,10 @@ def upsert_factors(spark: SparkSession, root: str) -> DataFrame:
     return job.store.read("factors", _new_factor_snapshot(job))
 
 
-def _new_factor_snapshot(job: Job) -> str:
+def _new_factor_snapshot(job: Job, stored: DataFrame | None = None) -> str:
     """Write cold-start cells, then the stored cells with one learning step applied; return
     the version of the new factor snapshot (earlier snapshots stay readable)."""
-    stored = materialize(_stored_vectors(job))
+    stored = materialize(_stored_vectors(job)) if stored is None else stored
     cold = job.store.publish_and_read(fac.init_factors(_all_ids(job, job.current(reused=True)), stored),
                                       "factor_init")
     base = materialize(fac.cells_of(stored).unionByName(cold))
@@ -436,8 +436,8 @@ def fit_factors_als(spark: SparkSession, root: str) -> DataFrame:
     return fac.assemble_factors(cells)
 
 
-def _factor_picks(job: Job, k: int = 10) -> DataFrame:
-    stored = _stored_vectors(job)
+def _factor_picks(job: Job, k: int = 10, stored: DataFrame | None = None) -> DataFrame:
+    stored = _stored_vectors(job) if stored is None else stored
     ids = (fac.side_ids(fac.USER, (job.t.users, "user_id"))
            .unionByName(fac.side_ids(fac.MOVIE, (job.t.movies, "movie_id"))))
     vectors = job.store.publish_and_read(fac.starting_vectors(ids, stored), "factor_start")
@@ -445,7 +445,7 @@ def _factor_picks(job: Job, k: int = 10) -> DataFrame:
         F.col("id").alias("query_id"), "vector")
     items = vectors.filter(F.col("side") == fac.MOVIE).select(
         F.col("id").alias("item_id"), "vector")
-    return topk.top_k(queries, items, k, "dot").select(
+    return topk.top_k(queries, items, k, "dot", stored_inputs=True).select(
         F.col("query_id").alias("user_id"), "rank", F.col("item_id").alias("movie_id"),
         F.col("score").alias("prediction"))
 
@@ -453,15 +453,12 @@ def _factor_picks(job: Job, k: int = 10) -> DataFrame:
 def recommend_by_factors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top-k catalogue movies per user by clamped prediction; then store one learning step."""
     job = Job(spark, root)
-    picks = job.store.publish_and_read(_factor_picks(job, k), "recommend_by_factors")
-    _learn_after_serving(job)
+    stored = materialize(_stored_vectors(job))
+    picks = job.store.publish_and_read(_factor_picks(job, k, stored), "recommend_by_factors")
+    _new_factor_snapshot(job, stored)
     return picks
 
 
-def _learn_after_serving(job: Job) -> None:
-    _new_factor_snapshot(job)
-
-
 # ---------------------------------------------------------------- tag embeddings
 
 
@@ -631,3 +628,12 @@ def stream_comments(spark: SparkSession, root: str) -> DataFrame:
     streams.append_comments_with_names(streams.read_log(job.spark, root, "comments"), job.t.users,
                                        target, job.store.root + "/_streams/comments")
     return job.spark.read.parquet(target)
+
+
+def stream_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Learn the collaborative factors online from the rating log read as a stream."""
+    job = Job(spark, root)
+    start = fac.cells_of(_stored_vectors(job))
+    streams.keep_factors_learning(streams.read_log(job.spark, root, "ratings"), start,
+                                  job.store, job.store.root + "/_streams/factors")
+    return job.store.read(streams.FACTORS)

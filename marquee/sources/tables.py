@@ -117,6 +117,22 @@ def read_format(spark: SparkSession, fmt: str, path: str | None = None,
     return reader.load(path) if path is not None else reader.load()
 
 
+def project_columns(df: DataFrame, mapping: dict[str, str | tuple[str, str]]) -> DataFrame:
+    """Keep and rename columns: ``{new: old}`` or ``{new: (old, type)}`` to cast as well.
+
+    Used to bring exported tables whose id columns are spelled differently
+    (``movieId``, ``movieID``, ``iid``) to one layout; unlisted columns,
+    such as a document store's ``_id``, are dropped.
+    """
+    cols = []
+    for new, old in mapping.items():
+        if isinstance(old, tuple):
+            cols.append(df[old[0]].cast(old[1]).alias(new))
+        else:
+            cols.append(df[old].alias(new))
+    return df.select(*cols)
+
+
 class Tables:
     """Lazy access to the raw tables under one folder, each read once per job."""
 

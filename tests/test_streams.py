@@ -67,3 +67,24 @@ def test_comments_restart_adds_nothing(spark, root):
     got = spark.read.parquet(out + "/t")
     assert_same(got, root, sql.STREAM_COMMENTS_SQL)
     assert got.count() == got.select("comment_id").distinct().count()
+
+
+def test_online_learning_matches_one_batch_step(spark, root):
+    """With the whole log in one micro-batch, online learning is one step from the start."""
+    from marquee.operators import factors as fac
+    from marquee.operators.ratings import current_ratings
+    users = read_table(spark, root, "user_factors")
+    movies = read_table(spark, root, "movie_factors")
+    stored = fac.assemble_factors(fac.unify_ids(users, movies))
+    store = Store(spark, tempfile.mkdtemp(prefix="stream-store-"))
+    streams.keep_factors_learning(streams.read_log(spark, root, "ratings"), fac.cells_of(stored),
+                                  store, store.root + "/_ck")
+    got = {(r.side, r.id, r.dim): r.value for r in store.read(streams.FACTORS).collect()}
+    current = current_ratings(read_table(spark, root, "ratings"))
+    ids = (fac.side_ids(fac.USER, (current, "user_id"))
+           .unionByName(fac.side_ids(fac.MOVIE, (current, "movie_id"))))
+    base = fac.replace_cells(fac.cells_of(stored), fac.init_factors(ids, stored))
+    want = fac.replace_cells(base, fac.gradient_step(current, fac.assemble_factors(base), lr=0.01))
+    want = {(r.side, r.id, r.dim): r.value for r in want.collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[key] - want[key]) < 1e-9 for key in want)
