@@ -102,9 +102,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, sep: str = ",") -> DataFrame:
-    """Read a headed CSV export of a raw table with its declared schema."""
+    """Read a headed CSV export of a raw table with its declared schema.
+
+    Values keep their outer spaces and may span lines inside quotes, since
+    titles, names and comment bodies carry both.
+    """
     return (spark.read.schema(SCHEMAS[name])
             .option("header", True).option("sep", sep).option("escape", '"')
+            .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE").csv(path))
 
 
