@@ -39,6 +39,22 @@ def user_ratings(calls: DataFrame, ratings: DataFrame) -> DataFrame:
             .select("call_id", "user_id", "movie_id", "rating", "rated_at"))
 
 
+def lookup_user_names(names: DataFrame, users: DataFrame) -> DataFrame:
+    """Resolve requested names (column ``username``, exact text) to accounts.
+
+    One row per request and matching account, or one row with a null id and
+    ``found`` false when no account has that exact name. Names are not unique,
+    so ``n_accounts`` tells how many accounts share the name.
+    """
+    accounts = users.select("username", "user_id")
+    shared = accounts.groupBy("username").agg(F.count(F.lit(1)).alias("n_accounts"))
+    return (names.join(accounts, "username", "left")
+            .join(shared, "username", "left")
+            .select(*[c for c in names.columns], "user_id",
+                    F.col("user_id").isNotNull().alias("found"),
+                    F.coalesce("n_accounts", F.lit(0)).alias("n_accounts")))
+
+
 def rated_count_calls(calls: DataFrame, counts: DataFrame) -> DataFrame:
     """Every rated-count request with the number of movies the user rated (0 when none).
 

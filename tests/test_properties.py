@@ -143,3 +143,13 @@ def test_store_versions_and_replays(spark):
     store.publish(one, "s", "batch-000000000001")
     store.publish(two, "s", "batch-000000000001")
     assert store.read("s").count() == 1 and len(store.versions("s")) == 1
+
+
+def test_lookup_by_exact_name(spark):
+    users = spark.createDataFrame([(1, "ann"), (2, "Ann"), (3, "bo"), (4, "bo")],
+                                  "user_id long, username string")
+    names = spark.createDataFrame([(10, "ann"), (11, " ann"), (12, "bo")],
+                                  "request_id long, username string")
+    got = sorted((r.request_id, r.user_id, r.found, r.n_accounts)
+                 for r in activity.lookup_user_names(names, users).collect())
+    assert got == [(10, 1, True, 1), (11, None, False, 0), (12, 3, True, 2), (12, 4, True, 2)]
