@@ -35,7 +35,8 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
               .where(F.col("sites") >= min_sites / 2))
     spread = materialize(spread)
     near = spread.where(F.col("sites") <= 2 * min_sites).select("line")
-    exact = (lines.join(near, "line").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
+    # Distinct first: a line has then a row for each of its sites, not for each occurrence.
+    exact = (lines.distinct().join(near, "line").groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
              .where(F.col("sites") >= min_sites))
     return spread.where(F.col("sites") > 2 * min_sites).select("line").union(exact.select("line"))
 
