@@ -11,6 +11,7 @@ and the pieces are joined to them by that rank.
 from __future__ import annotations
 
 import heapq
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -28,12 +29,32 @@ LIMIT = 4096
 
 @cache
 def _chunk_ids(path: str) -> Memo:
-    """Token ids of a chunk between ASCII white space, as little-endian 32-bit numbers."""
+    """Token ids of a chunk between ASCII white space, as little-endian 32-bit numbers.
+
+    A chunk is normalised and split as the tokenizer does it, and the model runs once for
+    each distinct part: "word", "Word" and "word," share one.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return Memo(lambda chunk: np.array(
-        tokenizer.encode(chunk.decode(), add_special_tokens=False).ids, "<u4").tobytes())
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    packed_ids = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
+    parts = Memo(lambda part: packed_ids([t.id for t in tokenizer.model.tokenize(part)]))
+
+    # Plain words, and those with a stop behind them, need no splitting where the tokenizer treats them so.
+    plain = [part for part, _ in split(normalize("Ab."))] == ["ab", "."]
+
+    def encode(chunk: bytes) -> bytes:
+        word = chunk[:-1] if chunk[-1:] in (b".", b",") else chunk
+        if plain and word.isalpha():
+            return parts[word.lower().decode()] + (parts[chunk[-1:].decode()] if len(word) < len(chunk) else b"")
+        text = chunk.decode()
+        if any(a in text for a in added):
+            return packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join([parts[part] for part, _ in split(normalize(text))])
+
+    return Memo(encode)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2, limit: int = LIMIT) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 class Memo(dict):
     """A dict that fills itself from ``work`` and holds at most twice ``size`` entries."""
 
-    def __init__(self, work: Callable, size: int = 200_000):
+    def __init__(self, work: Callable, size: int = 300_000):
         super().__init__()
         self.work, self.size, self.older = work, size, {}
 
