@@ -42,17 +42,15 @@ def user_ratings(calls: DataFrame, ratings: DataFrame) -> DataFrame:
 def lookup_user_names(names: DataFrame, users: DataFrame) -> DataFrame:
     """Resolve requested names (column ``username``, exact text) to accounts.
 
-    One row per request and matching account, or one row with a null id and
-    ``found`` false when no account has that exact name. Names are not unique,
-    so ``n_accounts`` tells how many accounts share the name.
+    Adds ``user_ids``, all accounts with exactly that name in ascending order, ``found`` and
+    ``shared`` (more than one account). A null name has no accounts.
     """
-    accounts = users.select("username", "user_id")
-    shared = accounts.groupBy("username").agg(F.count(F.lit(1)).alias("n_accounts"))
+    accounts = (users.filter(F.col("username").isNotNull()).groupBy("username")
+                .agg(F.sort_array(F.collect_list("user_id")).alias("user_ids")))
+    ids = F.coalesce("user_ids", F.array().cast("array<bigint>"))
     return (names.join(accounts, "username", "left")
-            .join(shared, "username", "left")
-            .select(*[c for c in names.columns], "user_id",
-                    F.col("user_id").isNotNull().alias("found"),
-                    F.coalesce("n_accounts", F.lit(0)).alias("n_accounts")))
+            .select(*names.columns, ids.alias("user_ids"), (F.size(ids) > 0).alias("found"),
+                    (F.size(ids) > 1).alias("shared")))
 
 
 def rated_count_calls(calls: DataFrame, counts: DataFrame) -> DataFrame:

@@ -86,6 +86,11 @@ def pool_array(pool: DataFrame, key: list[str] | None = None) -> DataFrame:
     return pool.groupBy(*(key or [])).agg(items)
 
 
+def _spread(users: DataFrame) -> DataFrame:
+    """Users dealt out over all cores: few bytes, but hundreds of draws each."""
+    return users.repartition(users.sparkSession.sparkContext.defaultParallelism, "user_id")
+
+
 def draw_from_pool(users: DataFrame, pools: DataFrame, k: int = 10, seed: int = 0,
                    key: list[str] | None = None) -> DataFrame:
     """Per user, the ``k`` pool movies with the smallest keyed uniform u, ties to the smaller id.
@@ -94,6 +99,7 @@ def draw_from_pool(users: DataFrame, pools: DataFrame, k: int = 10, seed: int =
     it is broadcast, as every pool is a bounded top list. Output columns:
     the user columns, ``rank`` 1..k and ``movie_id``.
     """
+    users = _spread(users)
     if key:
         joined = users.join(F.broadcast(pools), key, "inner")
     else:
@@ -124,7 +130,7 @@ def sample_fraction(users: DataFrame, ranked_list: DataFrame, fraction: float =
     """Per user, a Bernoulli sample of the list (keyed u < fraction), cut to its first ``n`` by rank."""
     pools = ranked_list.groupBy().agg(
         F.sort_array(F.collect_list(F.struct("rank", "movie_id"))).alias("_pool"))
-    joined = users.select("user_id").distinct().crossJoin(F.broadcast(pools))
+    joined = _spread(users.select("user_id").distinct()).crossJoin(F.broadcast(pools))
     kept = F.filter("_pool", lambda p: keyed_uniform(seed, F.col("user_id"), p["movie_id"])
                     < F.lit(fraction))
     return (joined.select("user_id", F.explode_outer(F.slice(kept, 1, n)).alias("_p"))

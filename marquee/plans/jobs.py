@@ -27,7 +27,7 @@ from marquee.plans.context import Job
 from marquee.session import materialize
 from marquee.streaming import streams
 from marquee.sources import metadata as meta
-from marquee.sources.tables import RAW_TABLES
+from marquee.sources.tables import RAW_TABLES, read_table
 
 # ---------------------------------------------------------------- ratings
 
@@ -216,6 +216,12 @@ def lookup_users(spark: SparkSession, root: str) -> DataFrame:
     return act.lookup_users(job.t.api_calls, job.t.users)
 
 
+def user_lookup_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts behind the name typed at each sign-in."""
+    job = Job(spark, root)
+    return act.lookup_user_names(read_table(job.spark, root, "sign_ins").select("sign_in_id", "username"), job.t.users)
+
+
 def user_ratings(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
     return act.user_ratings(job.t.api_calls, job.t.ratings)
@@ -267,13 +273,24 @@ def column_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_users(spark: SparkSession, root: str) -> DataFrame:
-    """Process the logged sign-ups; accepted users are appended to the users table in one write."""
-    job = Job(spark, root)
-    users = job.store.read_or("users", job.t.users)
-    decided = job.store.publish_and_read(act.register_users(job.t.api_calls, users),
-                                         "registrations")
+    """Process the logged sign-ups; accepted users are appended to the users table in one write.
+
+    Each decision is kept by call. A rerun returns the earlier ones and decides only calls that
+    are new since, so nobody is rejected because of their own sign-up.
+    """
+    job = Job(spark, root)
+    calls = job.t.api_calls
+    undecided = act.register_users(calls.limit(0), job.t.users)
+    earlier = job.store.read_all("registrations", undecided)
+    accepted = earlier.filter("accepted").select("user_id", "username")
+    users = job.store.read_or("users", job.t.users).unionByName(accepted).distinct()
+    new = calls.join(earlier.select("call_id"), "call_id", "left_anti")
+    if new.filter(F.col("route") == "register").isEmpty():
+        return earlier
+    job.store.append(act.register_users(new, users), "registrations")
+    decided = job.store.read_all("registrations", undecided)
     added = decided.filter("accepted").select("user_id", "username")
-    job.store.publish(users.unionByName(added), "users")
+    job.store.publish(users.unionByName(added).distinct(), "users")
     return decided
 
 
@@ -408,12 +425,21 @@ def _new_factor_snapshot(job: Job, stored: DataFrame | None = None) -> str:
 
 def train_factors(spark: SparkSession, root: str, epochs: int = 10, lr: float = 0.01,
                   rank: int = 5) -> DataFrame:
-    """Repeat the learning step; each finished epoch is stored, so a rerun resumes after it."""
-    job = Job(spark, root)
-    current = job.store.publish_and_read(job.current(reused=True), "training_ratings")
-    run = f"factor_training_lr{lr:g}_rank{rank}"
-    done = job.store.versions(run)
-    finished = [int(v.split("-")[1]) for v in done if v.startswith("epoch-")]
+    """Repeat the learning step; each finished epoch is stored.
+
+    A stopped run is resumed after its last epoch, on the ratings that it began with. Once
+    it has finished, the next call starts afresh from the ratings of the day.
+    """
+    job = Job(spark, root)
+    ratings = f"training_ratings_lr{lr:g}_rank{rank}_epochs{epochs}"
+    started, done = job.store.latest(ratings), []
+    if started:
+        done = job.store.versions(f"{ratings}_{started}")
+    if not started or f"epoch-{epochs:04d}" in done:
+        job.store.publish(job.current(reused=True), ratings)
+        started, done = job.store.latest(ratings), []
+    current, run = job.store.read(ratings, started), f"{ratings}_{started}"
+    finished = [int(v.split("-")[1]) for v in done]
     if finished:
         last = max(finished)
         vectors = fac.assemble_factors(job.store.read(run, f"epoch-{last:04d}"), rank)

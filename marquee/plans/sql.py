@@ -263,6 +263,12 @@ WITH l AS (SELECT call_id, {_id('arg')} AS user_id FROM api_calls WHERE route =
 SELECT l.call_id, l.user_id, u.username, u.user_id IS NOT NULL AS found
 FROM l LEFT JOIN users u USING (user_id)"""
 
+USER_LOOKUP_BY_NAME_SQL = """
+SELECT s.sign_in_id, s.username, coalesce(list(u.user_id ORDER BY u.user_id) FILTER (u.user_id IS NOT NULL), []) AS user_ids,
+       count(u.user_id) > 0 AS found, count(u.user_id) > 1 AS shared
+FROM sign_ins s LEFT JOIN users u ON s.username = u.username
+GROUP BY s.sign_in_id, s.username"""
+
 USER_RATINGS_SQL = "WITH" + CURRENT + f""",
 q AS (SELECT call_id, {_id('arg')} AS user_id FROM api_calls WHERE route = 'getratings')
 SELECT q.call_id, q.user_id, c.movie_id, c.rating, c.rated_at

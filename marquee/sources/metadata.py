@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,14 +68,21 @@ def ingest_metadata(docs: DataFrame) -> DataFrame:
               .select("movie_id", "_d.fetched_at", "_d.doc"))
     parsed = latest.withColumn("_j", F.from_json("doc", DOCUMENT, {"mode": "PERMISSIVE"}))
     m = F.col("_j.data.movieDetails.movie")
+    value = F.try_parse_json("doc")
+
+    def text(name: str) -> Column:
+        """A text field; null where the document holds a number or another type."""
+        field = F.try_variant_get(value, f"$.data.movieDetails.movie.{name}", "variant")
+        return F.when(F.schema_of_variant(field) == "STRING", m[name])
+
     return parsed.select(
         "movie_id", "fetched_at",
         F.col("_j.status").alias("status"),
         m["tmdbMovieId"].alias("tmdb_id"),
-        m["imdbMovieId"].alias("imdb_id"),
-        m["title"].alias("title"),
-        m["originalTitle"].alias("original_title"),
-        m["mpaa"].alias("mpaa"),
+        text("imdbMovieId").alias("imdb_id"),
+        text("title").alias("title"),
+        text("originalTitle").alias("original_title"),
+        text("mpaa").alias("mpaa"),
         m["runtime"].alias("runtime"),
         F.try_to_date(m["releaseDate"], "yyyy-MM-dd").alias("release_date"),
         m["releaseYear"].try_cast("int").alias("release_year"),
@@ -83,9 +90,9 @@ def ingest_metadata(docs: DataFrame) -> DataFrame:
         m["languages"].alias("languages"),
         m["directors"].alias("directors"),
         m["actors"].alias("actors"),
-        m["posterPath"].alias("poster_path"),
+        text("posterPath").alias("poster_path"),
         m["backdropPaths"].alias("backdrop_paths"),
-        m["plotSummary"].alias("plot_summary"),
+        text("plotSummary").alias("plot_summary"),
     )
 
 

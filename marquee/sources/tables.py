@@ -89,7 +89,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "api_calls": API_CALLS,
 }
 
+# The tables that the site itself keeps; the sign-in log comes from outside.
 RAW_TABLES = tuple(SCHEMAS)
+SCHEMAS["sign_ins"] = T.StructType([
+    T.StructField("sign_in_id", T.LongType()),
+    T.StructField("signed_in_at", T.TimestampType()),
+    T.StructField("username", T.StringType()),
+])
 
 
 def table_path(root: str, name: str) -> str:

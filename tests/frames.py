@@ -8,13 +8,13 @@ import os
 import duckdb
 import pandas as pd
 
-from marquee.sources.tables import RAW_TABLES
+from marquee.sources.tables import SCHEMAS
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in SCHEMAS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

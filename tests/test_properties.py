@@ -150,6 +150,6 @@ def test_lookup_by_exact_name(spark):
                                   "user_id long, username string")
     names = spark.createDataFrame([(10, "ann"), (11, " ann"), (12, "bo")],
                                   "request_id long, username string")
-    got = sorted((r.request_id, r.user_id, r.found, r.n_accounts)
+    got = sorted((r.request_id, r.user_ids, r.found, r.shared)
                  for r in activity.lookup_user_names(names, users).collect())
-    assert got == [(10, 1, True, 1), (11, None, False, 0), (12, 3, True, 2), (12, 4, True, 2)]
+    assert got == [(10, [1], True, False), (11, [], False, False), (12, [3, 4], True, True)]
