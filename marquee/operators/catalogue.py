@@ -109,45 +109,41 @@ def _title_grams(movies: DataFrame, size: int) -> DataFrame:
             .dropDuplicates(["movie_id", "gram"]))
 
 
+def _first_matches(matches: DataFrame, key: str, n: int) -> DataFrame:
+    """The first ``n`` movies by id of each ``key``, cut in each partition before the shuffle."""
+    order = Window.partitionBy(key).orderBy("movie_id")
+    return (matches.withColumn("rank", F.row_number().over(order).cast("int"))
+            .filter(F.col("rank") <= n).select(F.col(key).alias("term"), "rank", "movie_id", "title"))
+
+
 def search_titles(calls: DataFrame, movies: DataFrame, n: int = 10, gram: int = 3) -> DataFrame:
     """Up to ``n`` movies per logged search whose lower-cased title contains the literal term.
 
-    Titles are indexed by their distinct lower-case substrings of length 1 to
-    ``gram``. A term is joined to the index on its rarest gram of length
-    min(len, gram), then the full term is checked with ``contains``; no
-    search is compared with every title. An empty term matches every movie,
-    so those searches take the first ``n`` movies by id (a bounded table).
+    Each distinct term is matched once and its answer joined back to the searches,
+    so a popular term costs one match. Titles are indexed by their distinct
+    lower-case substrings of up to ``gram`` letters. For a term of that length the
+    first ``n`` movies of the index entry are the answer. A longer term is joined to
+    the index on its rarest substring, then checked with ``contains``; no term is
+    compared with every title. The empty term matches every movie.
     """
     searches = (calls.filter((F.col("route") == "searchmovie") & F.col("arg").isNotNull())
                 .select("call_id", F.lower("arg").alias("term")))
-    length = F.length("term")
-    empty = searches.filter(length == 0)
-    first_n = (movies.select("movie_id", "title").orderBy("movie_id").limit(n)
-               .withColumn("rank", F.row_number().over(Window.orderBy("movie_id")).cast("int")))
-    empty_hits = empty.join(F.broadcast(first_n), how="cross").select(
-        "call_id", "rank", "movie_id", "title")
-
-    index = None
+    terms = searches.select("term").distinct()
+    everything = movies.select("movie_id", "title").orderBy("movie_id").limit(n).withColumn("gram", F.lit(""))
+    answers = _first_matches(everything, "gram", n)
     for size in range(1, gram + 1):
-        part = _title_grams(movies, size).withColumn("_size", F.lit(size))
-        index = part if index is None else index.unionByName(part)
-    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
+        index = _title_grams(movies, size)
+        asked = terms.filter(F.length("term") == size).withColumnRenamed("term", "gram")
+        answers = answers.unionByName(_first_matches(index.join(asked, "gram", "left_semi"), "gram", n))
 
-    terms = searches.filter(length > 0).withColumn("_size", F.least(length, F.lit(gram)))
-    term_grams = terms.select(
-        "call_id", "term", "_size",
-        F.explode(F.transform(F.sequence(F.lit(1), length - F.col("_size") + 1),
-                              lambda i: F.substring(F.col("term"), i, F.col("_size"))))
-        .alias("gram"))
-    # Grams found in no title drop out here; the contains check below still rejects such terms.
-    rarest = (term_grams.join(freq, "gram", "inner")
-              .groupBy("call_id", "term", "_size")
+    index = _title_grams(movies, gram)
+    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
+    starts = F.sequence(F.lit(1), F.length("term") - gram + 1)
+    pieces = terms.filter(F.length("term") > gram).select(
+        "term", F.explode(F.transform(starts, lambda i: F.substring("term", i, gram))).alias("gram"))
+    # Substrings found in no title drop out here; ``contains`` still rejects such terms.
+    rarest = (pieces.join(freq, "gram").groupBy("term")
               .agg(F.min_by("gram", F.struct("_freq", "gram")).alias("gram")))
-    hits = (rarest.join(index, ["gram", "_size"], "inner")
-            .filter(F.col("_low").contains(F.col("term")))
-            .select("call_id", "movie_id", "title"))
-    ranked = (hits.withColumn("rank", F.row_number().over(
-        Window.partitionBy("call_id").orderBy("movie_id")).cast("int"))
-        .filter(F.col("rank") <= n)
-        .select("call_id", "rank", "movie_id", "title"))
-    return ranked.unionByName(empty_hits)
+    longer = rarest.join(index, "gram").filter(F.col("_low").contains(F.col("term")))
+    answers = answers.unionByName(_first_matches(longer, "term", n))
+    return searches.join(answers, "term").select("call_id", "rank", "movie_id", "title")

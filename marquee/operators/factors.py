@@ -178,8 +178,3 @@ def replace_cells(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Cells of ``base`` with those of ``changes`` inserted or replaced by (side, id, dim)."""
     kept = base.join(changes.select("side", "id", "dim"), ["side", "id", "dim"], "left_anti")
     return kept.unionByName(changes.select("side", "id", "dim", "value"))
-
-
-def vectors_of(cells: DataFrame, rank: int = 5) -> DataFrame:
-    """Vectors from cells known to be complete and single-valued."""
-    return assemble_factors(cells, rank)

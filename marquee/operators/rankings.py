@@ -149,23 +149,3 @@ def stack_rankings(most: DataFrame, top: DataFrame, genre: DataFrame) -> DataFra
     c = genre.select(F.lit("genre").alias("list"), "genre", "rank", "movie_id", "n_ratings",
                      "avg_rating")
     return a.select(*cols).unionByName(b.select(*cols)).unionByName(c.select(*cols))
-
-
-def top_k_per_user(scores: DataFrame, k: int = 10, score: str = "score") -> DataFrame:
-    """The ``k`` best-scored items per user, ties to the smaller movie id, ranked 1..k.
-
-    Filtering ``row_number`` against a literal lets Spark cut each partition
-    to ``k`` rows per user before the shuffle, so a heavy user costs k rows
-    per partition, not all of their scores.
-    """
-    order = Window.partitionBy("user_id").orderBy(F.desc(score), F.asc("movie_id"))
-    return (scores.withColumn("rank", F.row_number().over(order).cast("int"))
-            .filter(F.col("rank") <= k))
-
-
-def union_rankings(*lists: DataFrame) -> DataFrame:
-    """Bag union of ranked lists by column name; a movie may appear once per list."""
-    out = lists[0]
-    for other in lists[1:]:
-        out = out.unionByName(other, allowMissingColumns=True)
-    return out

@@ -542,7 +542,7 @@ def tag_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def _trained_model(job: Job, dim: int = 32, seed: int = 0) -> DataFrame:
     """Learn movie vectors from tags and save them as a vector table with its row map."""
-    vectors = con.train_item_vectors(con.tag_documents(job.t.tags), dim, seed)
+    vectors = con.train_item_vectors(con.tag_counts(job.t.tags), dim, seed)
     vectors = job.store.publish_and_read(vectors, "tag_model_vectors")
     rows = dense_rows(vectors)
     job.store.publish(rows.select("row_index", "movie_id"), "tag_model_rows")

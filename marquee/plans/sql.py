@@ -509,7 +509,7 @@ scored AS (
   WHERE p.id IN (SELECT user_id FROM users) AND q.id IN (SELECT movie_id FROM movies))
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, prediction FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id
-                               ORDER BY round(prediction, 9) DESC, movie_id) AS rank
+                               ORDER BY prediction DESC, movie_id) AS rank
   FROM scored) WHERE rank <= 10"""
 
 ITEM_VECTORS = """

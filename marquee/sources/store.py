@@ -24,7 +24,6 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
-    T.StructField("n_files_hint", T.LongType()),
 ])
 
 
@@ -80,7 +79,7 @@ class Store:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         entry = self.spark.createDataFrame(
-            [(name, version, None, None)], MANIFEST_SCHEMA
+            [(name, version, None)], MANIFEST_SCHEMA
         ).withColumn("committed_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path(name))
         return path

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from marquee.operators import catalogue
 from marquee.plans import jobs, sql
 from tests.frames import assert_same
 
@@ -22,3 +23,17 @@ CASES = [
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, root, name, query):
     assert_same(getattr(jobs, name)(spark, root), root, query)
+
+
+def test_search_answers_terms_of_every_length(spark):
+    titles = ["Anna", "An (odd) one", "ÉTÉ", "Banana", None, "nan"]
+    movies = spark.createDataFrame(list(enumerate(titles)), "movie_id long, title string")
+    terms = ["", "A", "an", "NAN", "anan", "(odd)", "é", "e.*", "zzz", None] + ["anna"] * 500
+    calls = spark.createDataFrame([(k, "searchmovie", t) for k, t in enumerate(terms)],
+                                  "call_id long, route string, arg string")
+    found = {(r.call_id, r["rank"], r.movie_id) for r in catalogue.search_titles(calls, movies, n=2).collect()}
+    want = set()
+    for call, term in enumerate(terms):
+        hits = [m for m, t in enumerate(titles) if term is not None and (term == "" or term.lower() in (t or "").lower())]
+        want |= {(call, rank, movie) for rank, movie in enumerate(hits[:2], 1)}
+    assert found == want

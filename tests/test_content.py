@@ -7,7 +7,9 @@ import itertools
 import numpy as np
 import pytest
 
+from marquee.operators import content
 from marquee.plans import jobs, sql
+from marquee.sources.tables import read_table
 from tests.frames import assert_same
 
 CASES = [
@@ -45,6 +47,14 @@ def test_learned_vectors_keep_shared_tags_close(spark, root):
         assert np.mean(shared) >= np.mean(apart) + 0.1
 
 
+def test_learned_vectors_do_not_depend_on_row_order(spark, root):
+    counts = content.tag_counts(read_table(spark, root, "tags"))
+    one, other = ({r.movie_id: r.vector for r in content.train_item_vectors(c).collect()}
+                  for c in (counts, counts.orderBy("n", "token").repartition(5)))
+    assert one.keys() == other.keys()
+    assert all(np.allclose(one[m], other[m], rtol=0, atol=1e-9) for m in one)
+
+
 def test_approximate_recall(spark, root):
     exact = {}
     for r in jobs.cosine_neighbours(spark, root).collect():

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-from marquee.operators import rankings
 from marquee.sources import tables
 from tests.frames import rows, spark_rows
 
@@ -37,17 +36,3 @@ def test_project_columns_unifies_spellings(spark):
     out = tables.project_columns(exported, {"movie_id": ("movieID", "bigint"), "rating": "rating"})
     assert out.columns == ["movie_id", "rating"]
     assert out.first() == (7, 4.5)
-
-
-def test_top_k_per_user_and_union(spark):
-    scores = spark.createDataFrame(
-        [(1, m, float(m % 4)) for m in range(1, 30)] + [(2, 5, 1.0), (2, 3, 1.0)],
-        "user_id long, movie_id long, score double")
-    top = rankings.top_k_per_user(scores, k=3).collect()
-    one = sorted((r.rank, r.movie_id) for r in top if r.user_id == 1)
-    assert one == [(1, 3), (2, 7), (3, 11)]
-    assert sorted((r.rank, r.movie_id) for r in top if r.user_id == 2) == [(1, 3), (2, 5)]
-    a = spark.createDataFrame([(1, 10)], "rank int, movie_id long")
-    b = spark.createDataFrame([(1, 10, "Drama")], "rank int, movie_id long, genre string")
-    both = rankings.union_rankings(a, b).collect()
-    assert len(both) == 2 and {r.genre for r in both} == {None, "Drama"}
