@@ -636,7 +636,7 @@ def stream_ratings(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
     streams.keep_ratings_current(streams.read_log(job.spark, root, "ratings"), job.store,
                                  job.store.root + "/_streams/ratings")
-    return job.store.read(streams.CURRENT)
+    return streams.kept_ratings(job.store).read()
 
 
 def stream_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -644,7 +644,7 @@ def stream_tags(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
     streams.keep_tags(streams.read_log(job.spark, root, "tags"), job.store,
                       job.store.root + "/_streams/tags")
-    return job.store.read(streams.TAGS)
+    return streams.kept_tags(job.store).read()
 
 
 def stream_comments(spark: SparkSession, root: str) -> DataFrame:

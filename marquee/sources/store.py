@@ -106,9 +106,10 @@ class Store:
         """Add ``df`` to an append-only table as one committed batch."""
         return self.publish(df, name, batch)
 
-    def read_all(self, name: str, empty: DataFrame) -> DataFrame:
-        """Every committed batch of an append-only table (``empty`` when there is none)."""
-        paths = [self.version_path(name, v) for v in self.versions(name)]
+    def read_all(self, name: str, empty: DataFrame, after: str | None = None) -> DataFrame:
+        """Every committed batch of an append-only table, or those ``after`` a version
+        (``empty`` when there is none)."""
+        paths = [self.version_path(name, v) for v in self.versions(name) if after is None or v > after]
         if not paths:
             return empty
         return self.spark.read.schema(empty.schema).parquet(*paths)

@@ -35,26 +35,44 @@ def _split(spark, root, name, parts):
     return folder + "/in"
 
 
-def test_ratings_in_many_batches(spark, root):
+@pytest.mark.parametrize("merge_every", [2, 100])
+def test_ratings_in_many_batches(spark, root, monkeypatch, merge_every):
+    monkeypatch.setattr(streams, "MERGE_EVERY", merge_every)
     source = _split(spark, root, "ratings", 5)
     store = Store(spark, tempfile.mkdtemp(prefix="stream-store-"))
     checkpoint = store.root + "/_ck"
     streams.keep_ratings_current(streams.read_folder(spark, source, "ratings", 1), store,
                                  checkpoint)
-    assert len(store.versions(streams.CURRENT)) >= 5
-    assert_same(store.read(streams.CURRENT), root, sql.UPSERT_RATINGS_SQL)
-    assert_same(store.read(streams.STATS), root, sql.ITEM_STATS_SQL)
-    before = store.versions(streams.CURRENT)
+    ratings, stats = streams.kept_ratings(store), streams.kept_stats(store)
+    before = store.versions(ratings.changes)
+    assert len(before) >= 5
+    assert bool(store.versions(ratings.name)) == (merge_every == 2)
+    assert_same(ratings.read(), root, sql.UPSERT_RATINGS_SQL)
+    assert_same(stats.read().drop("version"), root, sql.ITEM_STATS_SQL)
     streams.keep_ratings_current(streams.read_folder(spark, source, "ratings", 1), store,
                                  checkpoint)
-    assert store.versions(streams.CURRENT) == before
+    assert store.versions(ratings.changes) == before
+
+
+def test_a_replayed_batch_is_stored_once_and_writes_only_its_rows(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="stream-store-"))
+    ratings = streams.kept_ratings(store)
+    batch = lambda rows: spark.createDataFrame(
+        rows, "user_id long, movie_id long, rating double, seq long").selectExpr(
+        "user_id", "movie_id", "rating", "timestamp'2020-01-01' AS rated_at", "seq")
+    ratings.add(batch([(u, 1, 3.0, u) for u in range(100)]), "batch-0")
+    for _ in range(2):
+        assert ratings.add(batch([(7, 1, 5.0, 500)]), "batch-1").count() == 1
+    assert ratings.rows().count() == 101
+    found = {r.user_id: r.rating for r in ratings.read().collect()}
+    assert len(found) == 100 and found[7] == 5.0 and found[8] == 3.0
 
 
 def test_tags_in_many_batches(spark, root):
     source = _split(spark, root, "tags", 4)
     store = Store(spark, tempfile.mkdtemp(prefix="stream-store-"))
     streams.keep_tags(streams.read_folder(spark, source, "tags", 1), store, store.root + "/_ck")
-    assert_same(store.read(streams.TAGS), root, sql.APPEND_TAGS_SQL)
+    assert_same(streams.kept_tags(store).read(), root, sql.APPEND_TAGS_SQL)
 
 
 def test_comments_restart_adds_nothing(spark, root):
