@@ -114,8 +114,10 @@ def comment_activity(users: DataFrame, comments: DataFrame, movies: DataFrame,
     numbered = number_within(
         own, "user_id",
         [F.col("commented_at").desc_nulls_last(), F.col("comment_id").desc()],
-        bucket=F.date_trunc("day", "commented_at"),
-        bucket_order=F.col("_bucket").desc_nulls_last())
+        # Comments without a readable time stand in order of their id, so ranges of ids split them.
+        bucket=F.struct(F.date_trunc("day", "commented_at"),
+                        F.when(F.col("commented_at").isNull(), F.floor(F.col("comment_id") / 10_000))),
+        bucket_order=F.col("_bucket").desc())
     return (numbered
             .join(movies.select("movie_id", "title"), "movie_id", "left")
             .join(posters.select("movie_id", "poster_url"), "movie_id", "left")

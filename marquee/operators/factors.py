@@ -59,19 +59,22 @@ def init_factors(ids: DataFrame, vectors: DataFrame, rank: int = 5, seed: int =
 
     value = first 8 hex digits of md5('seed:side:id:dim') / 2^32, in [0, 1).
     """
+    return cells_of(_cold_vectors(ids, vectors, rank, seed))
+
+
+def _cold_vectors(ids: DataFrame, vectors: DataFrame, rank: int, seed: int) -> DataFrame:
+    """The values of ``init_factors`` as one vector per (side, id)."""
     missing = ids.select("side", "id").distinct().join(
         vectors.select("side", "id"), ["side", "id"], "left_anti")
-    return (missing.select("side", "id", F.explode(F.sequence(F.lit(1), F.lit(rank))).alias("dim"))
-            .withColumn("dim", F.col("dim").cast("int"))
-            .withColumn("value", keyed_uniform(seed, F.col("side"), F.col("id"), F.col("dim"))))
+    values = [keyed_uniform(seed, F.col("side"), F.col("id"), F.lit(d)) for d in range(1, rank + 1)]
+    return missing.select("side", "id", F.array(*values).alias("vector"))
 
 
 def starting_vectors(ids: DataFrame, vectors: DataFrame, rank: int = 5,
                      seed: int = 0) -> DataFrame:
     """Vectors for every (side, id) of ``ids``: the stored one, else the cold-start values."""
     stored = vectors.join(ids.select("side", "id").distinct(), ["side", "id"], "left_semi")
-    cold = assemble_factors(init_factors(ids, vectors, rank, seed), rank)
-    return stored.unionByName(cold)
+    return stored.unionByName(_cold_vectors(ids, vectors, rank, seed))
 
 
 def side_ids(side: str, *frames_and_columns) -> DataFrame:

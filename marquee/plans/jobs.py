@@ -333,9 +333,9 @@ def favourite_genre(spark: SparkSession, root: str) -> DataFrame:
         job.t.users, job.current(), cat.explode_genres(job.t.movies)))
 
 
-def _genre_picks(job: Job, current: DataFrame, stats: DataFrame) -> DataFrame:
+def _genre_picks(job: Job, current: DataFrame, stats: DataFrame, users: DataFrame | None = None) -> DataFrame:
     favourites = gen.favourite_genre(
-        gen.genre_affinity(job.t.users, current, cat.exact_genres(job.t.movies)))
+        gen.genre_affinity(job.t.users if users is None else users, current, cat.exact_genres(job.t.movies)))
     return gen.recommend_by_genre(favourites, rk.genre_leaders(job.t.movies, stats))
 
 
@@ -462,9 +462,10 @@ def fit_factors_als(spark: SparkSession, root: str) -> DataFrame:
     return fac.assemble_factors(cells)
 
 
-def _factor_picks(job: Job, k: int = 10, stored: DataFrame | None = None) -> DataFrame:
+def _factor_picks(job: Job, k: int = 10, stored: DataFrame | None = None,
+                  users: DataFrame | None = None) -> DataFrame:
     stored = _stored_vectors(job) if stored is None else stored
-    ids = (fac.side_ids(fac.USER, (job.t.users, "user_id"))
+    ids = (fac.side_ids(fac.USER, (job.t.users if users is None else users, "user_id"))
            .unionByName(fac.side_ids(fac.MOVIE, (job.t.movies, "movie_id"))))
     vectors = job.store.publish_and_read(fac.starting_vectors(ids, stored), "factor_start")
     queries = vectors.filter(F.col("side") == fac.USER).select(
@@ -569,16 +570,19 @@ def recommend_by_trained_tags(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- front page
 
 
-def _all_picks(job: Job) -> DataFrame:
+def _all_picks(job: Job, callers: DataFrame | None = None) -> DataFrame:
+    """The five lists of every user, or of ``callers`` (user_id) only."""
     current = job.store.publish_and_read(job.current(), "ratings_current_view")
     stats = job.store.publish_and_read(rk.item_stats_from_current(current), "item_stats")
     users = job.t.users
+    if callers is not None:
+        users, current = callers, current.join(callers, "user_id", "left_semi")
     parts = [
         ("top", rk.recommend_from_list(users, rk.top_rated(stats))),
         ("trend", rk.recommend_from_list(users, rk.most_rated(stats))),
-        ("genre", _genre_picks(job, current, stats)),
+        ("genre", _genre_picks(job, current, stats, users)),
         ("tag", _tag_picks(job, current)),
-        ("cf", _factor_picks(job)),
+        ("cf", _factor_picks(job, users=users)),
     ]
     out = None
     for source, df in parts:
@@ -600,7 +604,6 @@ ROUTE_SOURCES = {"recbytop": "top", "recbytrend": "trend", "recbygenre": "genre"
 def answer_recommendation_calls(spark: SparkSession, root: str) -> DataFrame:
     """Each logged recommendation call answered with its route's list for the caller."""
     job = Job(spark, root)
-    picks = job.store.publish_and_read(_all_picks(job), "front_page")
     route = F.col("route")
     source = None
     for name, label in ROUTE_SOURCES.items():
@@ -611,6 +614,7 @@ def answer_recommendation_calls(spark: SparkSession, root: str) -> DataFrame:
                      decimal_id("arg").alias("user_id"))
              .filter(F.col("user_id").isNotNull())
              .join(job.t.users.select("user_id"), "user_id", "left_semi"))
+    picks = _all_picks(job, materialize(calls.select("user_id").distinct()))
     return (calls.join(picks, ["user_id", "source"], "inner")
             .select("call_id", "user_id", "rank", "movie_id"))
 

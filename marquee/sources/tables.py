@@ -107,17 +107,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, sep: str = ",") -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, sep: str = ",",
+                   bad_rows: str | None = None) -> DataFrame:
     """Read a headed CSV export of a raw table with its declared schema.
 
     Values keep their outer spaces and may span lines inside quotes, since
-    titles, names and comment bodies carry both.
+    titles, names and comment bodies carry both. Tables without text, such as
+    the ratings, have no such lines, so Spark can split their files.
+
+    A row with a value of another type fails the read. With ``bad_rows`` such
+    rows stay, nulls in place of what could not be read, and the column of that
+    name holds their raw text; it is null for good rows.
     """
-    return (spark.read.schema(SCHEMAS[name])
-            .option("header", True).option("sep", sep).option("escape", '"')
-            .option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE").csv(path))
+    schema = SCHEMAS[name]
+    spans_lines = any(isinstance(f.dataType, T.StringType) for f in schema)
+    reader = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
+              .option("multiLine", spans_lines)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if bad_rows is None:
+        return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+    kept = T.StructType([*schema.fields, T.StructField(bad_rows, T.StringType())])
+    return reader.schema(kept).option("columnNameOfCorruptRecord", bad_rows).csv(path)
 
 
 def read_format(spark: SparkSession, fmt: str, path: str | None = None,

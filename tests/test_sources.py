@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from marquee.sources import tables
 from tests.frames import rows, spark_rows
 
@@ -23,6 +25,18 @@ def test_csv_round_trip_keeps_types_and_quotes(spark, root):
     _same(movies, back)
 
 
+def test_unreadable_csv_rows_are_reported(spark, tmp_path):
+    # Made-up export; the second row has a damaged rating.
+    (tmp_path / "ratings.csv").write_text("user_id,movie_id,rating,rated_at,seq\n"
+                                          "1,2,4.5,2020-01-01T00:00:00Z,1\n1,3,good,2020-01-01T00:00:00Z,2\n")
+    path = str(tmp_path / "ratings.csv")
+    found = tables.read_csv_table(spark, path, "ratings", bad_rows="raw").collect()
+    assert [(r.movie_id, r.rating, r.raw) for r in found] == [
+        (2, 4.5, None), (3, None, "1,3,good,2020-01-01T00:00:00Z,2")]
+    with pytest.raises(Exception, match="MALFORMED"):
+        tables.read_csv_table(spark, path, "ratings").collect()
+
+
 def test_json_lines_round_trip(spark, root):
     comments = tables.read_table(spark, root, "comments")
     folder = tempfile.mkdtemp(prefix="json-")
