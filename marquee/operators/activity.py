@@ -81,22 +81,32 @@ def item_comments(calls: DataFrame, comments: DataFrame, users: DataFrame) -> Da
             .select("call_id", "comment_id", "user_id", "username", "body", "posted"))
 
 
-def rating_timeline(users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each user's current ratings with titles, numbered newest first."""
+def comment_counts(movies: DataFrame, comments: DataFrame) -> DataFrame:
+    """Number of comments and of distinct commenters of every catalogue movie."""
+    counts = comments.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_comments"),
+                                              F.count_distinct("user_id").alias("n_commenters"))
+    return (movies.select("movie_id").distinct().join(counts, "movie_id", "left")
+            .na.fill(0, ["n_comments", "n_commenters"]))
+
+
+def rating_timeline(users: DataFrame, ratings: DataFrame, movies: DataFrame,
+                    first: int | None = None) -> DataFrame:
+    """Each user's current ratings with titles, numbered newest first; the ``first`` ones if given."""
     current = current_ratings(ratings).join(users.select("user_id"), "user_id", "left_semi")
     numbered = number_within(
         current, "user_id",
         [F.col("rated_at").desc(), F.col("seq").desc()],
         bucket=F.date_trunc("day", "rated_at"),
-        bucket_order=F.col("_bucket").desc())
+        bucket_order=F.col("_bucket").desc(), first=first)
     return (numbered.join(movies.select("movie_id", "title"), "movie_id", "left")
             .select("user_id", "position", "movie_id", "title", "rating", "rated_at"))
 
 
-def page_results(timeline: DataFrame, page: int = 1, size: int = 10) -> DataFrame:
-    """Rows of a numbered timeline on one page of ``size``."""
-    lo, hi = (page - 1) * size + 1, page * size
-    return timeline.filter(F.col("position").between(lo, hi))
+def page_results(users: DataFrame, ratings: DataFrame, movies: DataFrame,
+                 page: int = 1, size: int = 10) -> DataFrame:
+    """The ``page``-th page of ``size`` rows of every user's timeline."""
+    timeline = rating_timeline(users, ratings, movies, first=page * size)
+    return timeline.filter(F.col("position") > (page - 1) * size)
 
 
 def normalise_times(comments: DataFrame) -> DataFrame:

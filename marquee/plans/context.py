@@ -5,11 +5,11 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.ratings import current_ratings
 from marquee.session import materialize, prepare, storage_root
-from marquee.sources.store import Store
+from marquee.sources.store import Store, new_version
 from marquee.sources.tables import Tables
 
 
@@ -35,6 +35,13 @@ class Job:
         self.store = store_for(self.spark, root)
         self._current = None
 
+    def trial(self, ratings: DataFrame) -> Job:
+        """The same job on another rating log, with a store of its own: published tables stay as they are."""
+        other = Job(self.spark, self.root)
+        other.t.replace("ratings", ratings)
+        other.store = Store(self.spark, f"{self.store.root}/_trials/{new_version()}")
+        return other
+
     def current(self, reused: bool = False):
         """Current ratings of the log.
 

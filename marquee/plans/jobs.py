@@ -23,11 +23,12 @@ from marquee.operators import topk
 from marquee.operators import genre as gen
 from marquee.operators import ratings as rat
 from marquee.operators import rankings as rk
+from marquee.operators import similar
 from marquee.plans.context import Job
 from marquee.session import materialize
 from marquee.streaming import streams
 from marquee.sources import metadata as meta
-from marquee.sources.tables import RAW_TABLES, read_table
+from marquee.sources.tables import MOVIES_EXPORT, RATINGS_EXPORT, RAW_TABLES, read_csv, read_table
 
 # ---------------------------------------------------------------- ratings
 
@@ -208,6 +209,29 @@ def poster_urls(spark: SparkSession, root: str) -> DataFrame:
     return _posters(Job(spark, root))
 
 
+def metadata_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Work list of the metadata fetcher: movies that have no image address yet, and why."""
+    job = Job(spark, root)
+    return meta.metadata_to_fetch(job.t.movies, job.t.movie_docs)
+
+
+def load_csv_export(spark: SparkSession, root: str, ratings_path: str, movies_path: str) -> DataFrame:
+    """Rating log and catalogue from their CSV export, joined; unreadable lines go to a quarantine table.
+
+    ``root`` names the site's tables, beside whose stored results the quarantine lies.
+    """
+    job = Job(spark, root)
+    files = {"ratings": (ratings_path, RATINGS_EXPORT), "movies": (movies_path, MOVIES_EXPORT)}
+    rows = {name: materialize(read_csv(job.spark, path, schema, bad_rows="line"))
+            for name, (path, schema) in files.items()}
+    bad = [df.where("line IS NOT NULL").select(F.lit(name).alias("export"), "line") for name, df in rows.items()]
+    job.store.publish(bad[0].unionByName(bad[1]), "export_quarantine")
+    ratings, movies = (df.where("line IS NULL").drop("line") for df in rows.values())
+    return (ratings.join(movies.dropDuplicates(["movieId"]), "movieId", "left")
+            .select(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "rating",
+                    F.timestamp_seconds("timestamp").alias("rated_at"), "title", "genres"))
+
+
 # ---------------------------------------------------------------- activity
 
 
@@ -250,7 +274,13 @@ def rating_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def page_results(spark: SparkSession, root: str) -> DataFrame:
     job = Job(spark, root)
-    return act.page_results(act.rating_timeline(job.t.users, job.t.ratings, job.t.movies))
+    return act.page_results(job.t.users, job.t.ratings, job.t.movies)
+
+
+def comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Comments and commenters of every movie, for its card."""
+    job = Job(spark, root)
+    return act.comment_counts(job.t.movies, job.t.comments)
 
 
 def normalise_times(spark: SparkSession, root: str) -> DataFrame:
@@ -462,6 +492,22 @@ def fit_factors_als(spark: SparkSession, root: str) -> DataFrame:
     return fac.assemble_factors(cells)
 
 
+def tune_factors(spark: SparkSession, root: str, regs: tuple[float, ...] = (0.05, 0.1, 0.2)) -> DataFrame:
+    """Compare penalties on held-out ratings, then refit on all ratings and store those factors."""
+    job = Job(spark, root)
+    current = job.current(reused=True)
+    compared = als.compare_penalties(current, regs)
+    if not current.isEmpty():
+        best = compared.where("chosen").first().reg
+        job.store.publish(fac.cells_of(als.fit_factors_als(current, reg=best)), "factors_als")
+    return compared
+
+
+def similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    """For every movie the ten that the same users judge most alike."""
+    return similar.similar_movies(Job(spark, root).current())
+
+
 def _factor_picks(job: Job, k: int = 10, stored: DataFrame | None = None,
                   users: DataFrame | None = None) -> DataFrame:
     stored = _stored_vectors(job) if stored is None else stored
@@ -601,6 +647,22 @@ ROUTE_SOURCES = {"recbytop": "top", "recbytrend": "trend", "recbygenre": "genre"
                  "recbytag": "tag", "recbycf": "cf"}
 
 
+def evaluate_recommenders(spark: SparkSession, root: str) -> DataFrame:
+    """How often each list holds a user's newest rated movie when the log lacks that rating."""
+    job = Job(spark, root)
+    newest = F.max_by("movie_id", F.struct("rated_at", "seq")).alias("held_out")
+    tests = materialize(job.current().join(job.t.users.select("user_id"), "user_id", "left_semi")
+                        .groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), newest).where("n >= 2").drop("n"))
+    log = job.t.ratings.join(tests.withColumnRenamed("held_out", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    picks = _all_picks(job.trial(log), tests.select("user_id")).join(tests, "user_id")
+    found = (picks.groupBy("source", "user_id").agg(F.max(F.col("movie_id") == F.col("held_out")).alias("hit"))
+             .groupBy("source").agg(F.count(F.lit(1)).alias("n_lists"), F.count_if("hit").alias("n_hits")))
+    sources = job.spark.createDataFrame([(s,) for s in ROUTE_SOURCES.values()], "source string")
+    return (sources.crossJoin(F.broadcast(tests.agg(F.count(F.lit(1)).alias("n_users")))).join(found, "source", "left")
+            .na.fill(0, ["n_lists", "n_hits"])
+            .select("source", "n_users", "n_lists", "n_hits", F.try_divide("n_hits", "n_users").alias("hit_rate")))
+
+
 def answer_recommendation_calls(spark: SparkSession, root: str) -> DataFrame:
     """Each logged recommendation call answered with its route's list for the caller."""
     job = Job(spark, root)
@@ -643,6 +705,14 @@ def stream_ratings(spark: SparkSession, root: str) -> DataFrame:
     return streams.kept_ratings(job.store).read()
 
 
+def genre_leader_refresh_after_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the published genre rankings fresh from the rating log as a stream."""
+    job = Job(spark, root)
+    streams.keep_genre_leaders(streams.read_log(job.spark, root, "ratings"), job.t.movies, job.store,
+                               job.store.root + "/_streams/genre_leaders")
+    return job.store.read_or(streams.LEADERS, rk.genre_leaders(job.t.movies, streams.kept_stats(job.store).empty))
+
+
 def stream_tags(spark: SparkSession, root: str) -> DataFrame:
     """Record tags once per (user, movie, normalised tag) from the tag table as a stream."""
     job = Job(spark, root)

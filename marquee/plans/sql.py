@@ -608,3 +608,51 @@ c AS (SELECT user_id, count(DISTINCT movie_id) AS n FROM ratings
 SELECT q.call_id, q.user_id,
        CASE WHEN q.user_id IS NOT NULL THEN coalesce(c.n, 0) END AS n_rated
 FROM q LEFT JOIN c USING (user_id)"""
+
+COMMENT_COUNTS_SQL = """
+SELECT m.movie_id, count(c.comment_id) AS n_comments, count(DISTINCT c.user_id) AS n_commenters
+FROM (SELECT DISTINCT movie_id FROM movies) m LEFT JOIN comments c USING (movie_id) GROUP BY m.movie_id"""
+
+METADATA_TO_FETCH_SQL = "WITH" + POSTERS + """
+SELECT m.movie_id, f.last_fetched_at,
+       CASE WHEN f.movie_id IS NULL THEN 'never_fetched'
+            WHEN d.movie_id IS NULL THEN 'unreadable'
+            WHEN coalesce(json_extract_string(d.doc, '$.status'), '') <> 'success' THEN 'failed'
+            ELSE 'no_image' END AS reason
+FROM movies m
+LEFT JOIN (SELECT movie_id, max(fetched_at) AS last_fetched_at FROM movie_docs GROUP BY movie_id) f USING (movie_id)
+LEFT JOIN docs d USING (movie_id) LEFT JOIN posters p USING (movie_id)
+WHERE p.poster_url IS NULL"""
+
+SIMILAR_MOVIES_SQL = "WITH" + CURRENT + """,
+dev AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS d FROM cur),
+norms AS (SELECT movie_id, sqrt(sum(d * d)) AS norm FROM dev GROUP BY movie_id),
+pairs AS (SELECT a.movie_id, b.movie_id AS similar_id, sum(a.d * b.d) AS product, count(*) AS n_common
+          FROM dev a JOIN dev b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+          GROUP BY a.movie_id, b.movie_id HAVING count(*) >= 5),
+scored AS (SELECT p.movie_id, p.similar_id, p.product / (x.norm * y.norm) AS score, p.n_common
+           FROM pairs p JOIN norms x ON x.movie_id = p.movie_id JOIN norms y ON y.movie_id = p.similar_id
+           WHERE x.norm > 1e-6 AND y.norm > 1e-6)
+SELECT movie_id, similar_id, score, n_common,
+       CAST(row_number() OVER (PARTITION BY movie_id ORDER BY round(score, 9) DESC, similar_id) AS INTEGER) AS rank
+FROM scored WHERE round(score, 9) > 0 QUALIFY rank <= 10"""
+
+GENRE_LEADER_REFRESH_SQL = GENRE_LEADERS_SQL
+
+# The inner "ratings" is the log without the held-out ratings; the lists read that one.
+EVALUATE_RECOMMENDERS_SQL = f"""
+WITH tests AS MATERIALIZED (
+  WITH {CURRENT}
+  SELECT user_id, arg_max(movie_id, (rated_at, seq)) AS held_out FROM cur
+  WHERE user_id IN (SELECT user_id FROM users) GROUP BY user_id HAVING count(*) >= 2),
+ratings AS MATERIALIZED (
+  SELECT r.* FROM main.ratings r
+  WHERE NOT EXISTS (SELECT 1 FROM tests t WHERE t.user_id = r.user_id AND t.held_out = r.movie_id)),
+picks AS ({RECOMMEND_ALL_SQL}),
+lists AS (SELECT p.source, p.user_id, bool_or(p.movie_id = t.held_out) AS hit
+          FROM picks p JOIN tests t USING (user_id) GROUP BY p.source, p.user_id),
+sources(source) AS (VALUES ('top'), ('trend'), ('genre'), ('tag'), ('cf'))
+SELECT s.source, n.n_users, count(l.user_id) AS n_lists, count(l.user_id) FILTER (l.hit) AS n_hits,
+       count(l.user_id) FILTER (l.hit) / nullif(n.n_users, 0) AS hit_rate
+FROM sources s CROSS JOIN (SELECT count(*) AS n_users FROM tests) n LEFT JOIN lists l USING (source)
+GROUP BY s.source, n.n_users"""

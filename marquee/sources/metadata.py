@@ -96,9 +96,24 @@ def ingest_metadata(docs: DataFrame) -> DataFrame:
     )
 
 
+def _poster_url(prefix: str = IMAGE_PREFIX) -> Column:
+    first = F.get(F.col("backdrop_paths"), 0)
+    return F.when((F.col("status") == "success") & first.isNotNull(), F.concat(F.lit(prefix), first))
+
+
 def poster_urls(metadata: DataFrame, prefix: str = IMAGE_PREFIX) -> DataFrame:
     """Image address per movie: ``prefix`` plus the first backdrop path of a successful fetch."""
-    first = F.get(F.col("backdrop_paths"), 0)
-    url = F.when((F.col("status") == "success") & first.isNotNull(),
-                 F.concat(F.lit(prefix), first))
-    return metadata.select("movie_id", url.alias("poster_url"))
+    return metadata.select("movie_id", _poster_url(prefix).alias("poster_url"))
+
+
+def metadata_to_fetch(movies: DataFrame, docs: DataFrame) -> DataFrame:
+    """Catalogue movies without an image address, the reason, and their last fetch of any kind."""
+    fetched = docs.groupBy("movie_id").agg(F.max("fetched_at").alias("last_fetched_at"),
+                                           F.lit(True).alias("_fetched"))
+    known = ingest_metadata(docs).select("movie_id", "status", _poster_url().alias("_url"), F.lit(True).alias("_read"))
+    reason = (F.when(F.col("_fetched").isNull(), "never_fetched")
+              .when(F.col("_read").isNull(), "unreadable")
+              .when(F.col("status").isNull() | (F.col("status") != "success"), "failed")
+              .otherwise("no_image"))
+    return (movies.select("movie_id").join(fetched, "movie_id", "left").join(known, "movie_id", "left")
+            .filter(F.col("_url").isNull()).select("movie_id", reason.alias("reason"), "last_fetched_at"))

@@ -98,6 +98,20 @@ SCHEMAS["sign_ins"] = T.StructType([
 ])
 
 
+# Headed CSV files as the site exports them for its offline rankings; times are epoch seconds.
+RATINGS_EXPORT = T.StructType([
+    T.StructField("userId", T.LongType()),
+    T.StructField("movieId", T.LongType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("timestamp", T.LongType()),
+])
+MOVIES_EXPORT = T.StructType([
+    T.StructField("movieId", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("genres", T.StringType()),
+])
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -109,7 +123,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_csv_table(spark: SparkSession, path: str, name: str, sep: str = ",",
                    bad_rows: str | None = None) -> DataFrame:
-    """Read a headed CSV export of a raw table with its declared schema.
+    """Read a headed CSV export of a raw table with its declared schema (see ``read_csv``)."""
+    return read_csv(spark, path, SCHEMAS[name], sep, bad_rows)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+             bad_rows: str | None = None) -> DataFrame:
+    """Read headed CSV files with a declared schema.
 
     Values keep their outer spaces and may span lines inside quotes, since
     titles, names and comment bodies carry both. Tables without text, such as
@@ -119,7 +139,6 @@ def read_csv_table(spark: SparkSession, path: str, name: str, sep: str = ",",
     rows stay, nulls in place of what could not be read, and the column of that
     name holds their raw text; it is null for good rows.
     """
-    schema = SCHEMAS[name]
     spans_lines = any(isinstance(f.dataType, T.StringType) for f in schema)
     reader = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
               .option("multiLine", spans_lines)
@@ -169,3 +188,7 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Read ``rows`` in place of a table from now on."""
+        self._cache[name] = rows

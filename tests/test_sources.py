@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.plans import jobs
+from marquee.plans.context import store_for
 from marquee.sources import tables
 from tests.frames import rows, spark_rows
 
@@ -50,3 +54,21 @@ def test_project_columns_unifies_spellings(spark):
     out = tables.project_columns(exported, {"movie_id": ("movieID", "bigint"), "rating": "rating"})
     assert out.columns == ["movie_id", "rating"]
     assert out.first() == (7, 4.5)
+
+
+def test_export_is_joined_and_bad_lines_are_kept(spark, tmp_path):
+    # Made up, with damaged lines.
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,7,4.5,1582977600\n1,7,4.5,1582977600\n"
+                                          "2,8,,0\nx,7,3.0,5\n3,9,2.0\n")
+    titles = [' a, "b" \\', "two\nlines\r\n", ""]
+    quoted = [t.replace('"', '""') for t in titles]
+    (tmp_path / "movies.csv").write_bytes(("movieId,title,genres\n" + "".join(
+        f'{7 + k},"{t}","é|Drama"\n' for k, t in enumerate(quoted)) + 'nine,"x","y"\n').encode())
+    got = jobs.load_csv_export(spark, str(tmp_path), f"{tmp_path}/ratings.csv", f"{tmp_path}/movies.csv")
+    noon, start = dt.datetime(2020, 2, 29, 12), dt.datetime(1970, 1, 1)
+    utc = got.withColumn("rated_at", F.date_format("rated_at", "yyyy-MM-dd HH:mm:ss"))
+    assert sorted(map(tuple, utc.collect())) == [(1, 7, 4.5, str(noon), titles[0], "é|Drama")] * 2 + [
+        (2, 8, None, str(start), titles[1], "é|Drama")]
+    bad = store_for(spark, str(tmp_path)).read("export_quarantine").collect()
+    assert sorted((r.export, r.line.strip()) for r in bad) == [
+        ("movies", 'nine,"x","y"'), ("ratings", "3,9,2.0"), ("ratings", "x,7,3.0,5")]

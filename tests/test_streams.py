@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
+from marquee.operators.rankings import genre_leaders, item_stats_from_current
+from marquee.operators.ratings import latest_per_pair
 from marquee.plans import jobs, sql
 from marquee.sources.store import Store
 from marquee.sources.tables import read_table
 from marquee.streaming import streams
-from tests.frames import assert_same
+from tests.frames import assert_same, rows, spark_rows
 
 CASES = [
     ("stream_ratings", sql.STREAM_RATINGS_SQL),
     ("stream_tags", sql.STREAM_TAGS_SQL),
     ("stream_comments", sql.STREAM_COMMENTS_SQL),
+    ("genre_leader_refresh_after_stream", sql.GENRE_LEADER_REFRESH_SQL),
 ]
 
 
@@ -106,3 +111,20 @@ def test_online_learning_matches_one_batch_step(spark, root):
     want = {(r.side, r.id, r.dim): r.value for r in want.collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[key] - want[key]) < 1e-9 for key in want)
+
+
+def test_genre_leaders_follow_each_batch(spark, root):
+    source = _split(spark, root, "ratings", 4)
+    store, movies = Store(spark, tempfile.mkdtemp(prefix="stream-store-")), read_table(spark, root, "movies")
+    limits = {"min_ratings": 5, "n": 4}
+    for _ in range(2):  # the second run finds nothing new
+        streams.keep_genre_leaders(streams.read_folder(spark, source, "ratings", 1), movies, store, store.root + "/_ck", **limits)
+    versions = store.versions(streams.LEADERS)
+    assert len(versions) >= 4
+    changes = f"{streams.LEADERS}_ratings_changes"
+    for version in (versions[1], versions[-1]):
+        seen = [store.read(changes, v) for v in versions if v <= version]
+        current = latest_per_pair(reduce(DataFrame.unionByName, seen))
+        want = genre_leaders(movies, item_stats_from_current(current), **limits)
+        got = store.read(streams.LEADERS, version)
+        assert want.count() > 0 and rows(spark_rows(got), got.columns) == rows(spark_rows(want), got.columns)
