@@ -24,21 +24,25 @@ from marquee.session import materialize
 
 # Relative error of the sketches; 64 registers.
 SKETCH_ERROR = 0.15
+# A very common line is looked up in this many parts.
+PARTS = 16
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes of the lines on at least ``min_sites`` sites, from the columns ``line`` and ``site``.
+    """The lines on at least ``min_sites`` sites, from ``line``, ``site`` and ``doc_id``: line and first_doc.
 
     Estimates below half of the threshold or above twice the threshold decide at once.
     """
-    spread = (lines.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
+    spread = (lines.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"),
+                                        F.min("doc_id").alias("first_doc"))
               .where(F.col("sites") >= min_sites / 2))
     spread = materialize(spread)
-    near = spread.where(F.col("sites") <= 2 * min_sites).select("line")
+    near = spread.where(F.col("sites") <= 2 * min_sites).select("line", "first_doc")
     # Distinct first: a line has then a row for each of its sites, not for each occurrence.
-    exact = (lines.distinct().join(near, "line").groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
-             .where(F.col("sites") >= min_sites))
-    return spread.where(F.col("sites") > 2 * min_sites).select("line").union(exact.select("line"))
+    exact = (lines.select("line", "site").distinct().join(near, "line").groupBy("line", "first_doc")
+             .agg(F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= min_sites))
+    clear = spread.where(F.col("sites") > 2 * min_sites)
+    return clear.select("line", "first_doc").union(exact.select("line", "first_doc"))
 
 
 def without_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
@@ -46,17 +50,24 @@ def without_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     split = F.split("text", "\n", -1)
     hashes = F.transform(split, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.lower(F.trim(x)))))
     rows = packed(docs, text=F.col("text"), id=F.xxhash64("doc_id", "source", "text"))
+    # Documents without doc_id come first.
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63))
     hashed = materialize(docs.select(
-        F.xxhash64("doc_id", "source", "text").alias("id"), F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64("doc_id", "source", "text").alias("id"), number.alias("doc_id"),
         F.xxhash64("source").alias("site"), hashes.alias("lines")).where("lines IS NOT NULL"))
     lines = (hashed.select("id", "doc_id", "site", F.posexplode("lines").alias("at", "line"))
              .where("line IS NOT NULL"))
-    shared = shared_lines(lines.select("line", "site"), min_sites)
-    found = materialize(lines.join(shared, "line").select("line", "doc_id", "id", "at"))
-    place = F.struct("doc_id", "id", "at")
-    first = found.groupBy("line").agg(F.min(place).alias("first"))
-    marks = (found.join(first, "line").where(place != F.col("first"))
-             .groupBy("id").agg(F.collect_set("at").alias("gone")))
+    shared = (shared_lines(lines.select("line", "site", "doc_id"), min_sites)
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
+    found = materialize(lines.withColumn("part", F.pmod("id", F.lit(PARTS)).cast("int")).join(shared, ["line", "part"])
+                        .select("line", "id", "at", (F.col("doc_id") == F.col("first_doc")).alias("in_first")))
+    # The first document may hold a line several times, and its doc_id may stand on several rows.
+    place = F.struct("id", "at")
+    ties = found.where("in_first")
+    first = ties.groupBy("line").agg(F.min(place).alias("first"))
+    gone = (found.where("NOT in_first").select("id", "at")
+            .union(ties.join(first, "line").where(place != F.col("first")).select("id", "at")))
+    marks = gone.groupBy("id").agg(F.collect_set("at").alias("gone"))
     kept = F.filter(F.split("text", "\n", -1), lambda x, k: ~F.array_contains("gone", k))
     joined = rows.join(marks, "id", "left")
     return unpacked(joined.select(
