@@ -492,7 +492,7 @@ def fit_factors_als(spark: SparkSession, root: str) -> DataFrame:
     return fac.assemble_factors(cells)
 
 
-def tune_factors(spark: SparkSession, root: str, regs: tuple[float, ...] = (0.05, 0.1, 0.2)) -> DataFrame:
+def tune_factors(spark: SparkSession, root: str, regs: tuple[float, ...] = (0.1, 0.2, 0.4)) -> DataFrame:
     """Compare penalties on held-out ratings, then refit on all ratings and store those factors."""
     job = Job(spark, root)
     current = job.current(reused=True)
