@@ -89,6 +89,17 @@ def test_mix_reaches_targets(spark, root):
     assert len(level) == 1
 
 
+def test_small_sources_come_near_their_targets(spark):
+    # Made up: 40 documents a source, each source with three long ones.
+    rng = random.Random(8)
+    rows = [(k, f"s{k % 4}", 3000 if k < 12 else rng.randint(20, 400)) for k in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words long").withColumn("text", F.lit(""))
+    weights = spark.createDataFrame([(f"s{k}", k + 1) for k in range(4)], "source string, weight long")
+    got = mixing.mix(docs, weights, F.col("words")).toPandas()
+    taken = (got["copies"] * got["size"]).groupby(got.source).sum()
+    assert ((taken / got.groupby("source").target.first() - 1).abs() < 0.1).all()
+
+
 def test_mix_does_not_depend_on_partitions(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     a, b = (mixing.mix(d).select("doc_id", "text", "copies").toPandas() for d in (docs, docs.repartition(13)))
