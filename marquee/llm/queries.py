@@ -11,11 +11,11 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm import (chat_format, language_id, line_dedup, mixing, near_dedup, packing, sharding, token_counts,
-                         vector_dedup, vector_search)
+from marquee.llm import (chat_format, hard_negatives, language_id, line_dedup, mixing, near_dedup, packing, secrets,
+                         sharding, token_counts, vector_dedup, vector_search, whitening)
 from marquee.llm.common import word_count
 from marquee.llm.vectors import usable
 from marquee.session import materialize
@@ -29,6 +29,11 @@ def _tokenizer(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _whole(vector: str) -> Column:
+    """The components in steps of 1/256 as whole numbers; null for vectors that are not usable."""
+    return F.when(usable(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * 256)))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix takes from each document when sources weigh 1, 2, 3, repeating, by name."""
     docs = materialize(_table(spark, root, "documents").select("doc_id", "source", word_count("text").alias("size")))
@@ -94,8 +99,7 @@ def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = No
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 5 highest inner products of every 50th vector with all others, in whole numbers."""
-    weights = F.when(usable("embedding"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
-    vectors = _table(spark, root, "embeddings").select("vec_id", weights.alias("weights"))
+    vectors = _table(spark, root, "embeddings").select("vec_id", _whole("embedding").alias("weights"))
     return vector_search.nearest(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
@@ -110,3 +114,31 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.9 or more."""
     return vector_dedup.near_duplicate_vectors(_table(spark, root, "embeddings"), cosine=0.9)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets of every document: how many of each plain kind, a digest of these, and all spans."""
+    found = _table(spark, root, "documents").select("doc_id", secrets.secret_spans("text").alias("secrets"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *[s[k].cast("string") for k in ("kind", "start", "end")])), ",")
+    plain = F.filter("secrets", lambda s: s["kind"].isin(*secrets.PLAIN))
+    return found.select("doc_id", *[count(kind) for kind in secrets.PLAIN], F.sha2(listed(plain), 256).alias("base_sha256"),
+                        listed("secrets").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the 4 directions of largest variance, each scaled to variance 1.
+
+    ``deviation`` is null where it would not fit 64 bits.
+    """
+    vectors = _table(spark, root, "embeddings").select("vec_id", _whole("embedding").alias("x"))
+    rows = whitening.whitened_vectors(vectors, components=4)
+    return (rows.select("*", F.posexplode("whitened").alias("at", "value"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+                    F.col("value").alias("whitened"), F.get("explained", F.col("at")).alias("explained"), "identity_error"))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every 100th vector, with five positives each."""
+    vectors = embeddings.select("vec_id", "label", _whole("embedding").alias("weights"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
