@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def _meet(anchors: DataFrame, rows: DataFrame, blocks: dict[str, int], part: Col
 
 def _scored(group: pa.Table, primes: tuple[int, ...], dims: int, choose: Callable[..., list]) -> list[np.ndarray]:
     """``choose``'s columns for the anchors of a group, a few at a time, given all scores with the group's rows."""
-    asked, given = (group.filter(pa.compute.equal(group.column("is_anchor"), v)) for v in (True, False))
+    asked, given = (group.filter(pc.equal(group.column("is_anchor"), v)) for v in (True, False))
     given = given.sort_by("vec_id")
     right = residues(matrix(given.column("weights"), dims, "i8"), primes)
     left = residues(matrix(asked.column("weights"), dims, "i8"), primes)

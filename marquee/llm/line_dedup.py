@@ -9,7 +9,7 @@ are then counted exactly. Texts are never split into rows: hashes of a document'
 travel, and what is to go comes back to the document as line numbers.
 
 Lines are compared without outer white space and in lower case. Defined results: blank
-lines never count; a null text stays null; a null source is a site of its own; rows that
+lines, also with tabs or a carriage return, never count and always stay; a null text stays null; a null source is a site of its own; rows that
 repeat a doc_id are separate documents, and rows that are equal throughout lose the same
 lines, but the first occurrence stays in each of them.
 """
@@ -24,6 +24,8 @@ from marquee.session import materialize
 
 # Relative error of the sketches; 64 registers.
 SKETCH_ERROR = 0.15
+# White space as Unicode has it; line feeds never occur within a line.
+SPACE = " \t\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + "\u2028\u2029\u202f\u205f\u3000"
 # A very common line is looked up in this many parts.
 PARTS = 16
 
@@ -48,7 +50,8 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def without_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """The documents with shared lines taken out of ``text``, and ``lines_removed``."""
     split = F.split("text", "\n", -1)
-    hashes = F.transform(split, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.lower(F.trim(x)))))
+    bare = F.transform(split, lambda x: F.lower(F.trim(x, F.lit(SPACE))))
+    hashes = F.transform(bare, lambda x: F.when(x != "", F.xxhash64(x)))
     rows = packed(docs, text=F.col("text"), id=F.xxhash64("doc_id", "source", "text"))
     # Documents without doc_id come first.
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63))

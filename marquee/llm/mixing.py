@@ -6,11 +6,10 @@ Every document of a source is then expected ``target / source size`` times. The
 expectations are summed up along the source's documents, a random offset is added,
 and a document is taken once for each integer that its stretch of the sum crosses.
 
-Documents stand in order of size class, so the sample has the source's own mixture
-of short and long documents and its size comes near the target. In a small source a
-single long document can still tip the balance, so several random offsets are tried and
-the one with the nearest size is used. Sums come from counts by source, size class and
-slice: no source is sorted in one task.
+Documents stand in order of size, so the sample has the source's own mixture of short and
+long documents, and a source misses its target by less than its longest document. Places
+come from counts: first within classes of like sizes, then from class to class, so no
+source is sorted in one task.
 
 Defined results: null text has size 0; null is a source of its own; a source
 without a weight, and an empty source, has target 0; repeated rows count each.
@@ -24,9 +23,6 @@ from pyspark.sql import functions as F
 from marquee.llm.common import numbered, packed, sliced, unpacked, word_count
 
 
-OFFSETS = 16  # random offsets tried for each source
-
-
 def _source_key(source: Column | str) -> Column:
     """The source's name as a key that is never null."""
     source = F.col(source) if isinstance(source, str) else source
@@ -61,32 +57,29 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, size: Column | None =
 
     ``weights`` has ``source`` and ``weight``; without it a source weighs its size
     to the power 0.7, which lifts small sources. ``size`` is the number of words of
-    the text unless another measure is given. ``docs`` is read three times. Equal input and
+    the text unless another measure is given. ``docs`` is read twice. Equal input and
     ``seed`` give an equal mix, however the rows are partitioned.
     """
     size = word_count("text") if size is None else F.coalesce(size, F.lit(0)).cast("long")
     rows = packed(docs, key=_source_key("source"), size=size)
     rows = rows.withColumns({"step": F.floor(F.log2(F.col("size") + 1) * 8).cast("int"),
                              "spread": F.xxhash64("row")}).withColumn("slice", sliced(F.col("spread")))
-    counts = rows.groupBy("key", "step", "slice").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"))
-    sources = counts.groupBy("key").agg(F.sum("words").alias("source_size"))
+    counts = rows.groupBy("key", "step", "size", "slice").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("key").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (counts.groupBy("key", "step").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("size")).alias("words"))
+             .withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    sources = steps.groupBy("key").agg(F.sum("words").alias("source_size"))
     if weights is None:
         sources = sources.withColumn("weight", F.pow("source_size", F.lit(0.7)))
     else:
         sources = sources.join(weights.select(_source_key("source").alias("key"), "weight"), "key", "left")
-    sizes = counts.drop("words").join(source_targets(sources, max_repeats), "key")
-    rate, nth = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.col("nth_of_source")
-    copies = lambda offset: (F.floor(rate * (nth + 1) + offset) - F.floor(rate * nth + offset)).cast("int")
-    place = (["key"], ["step", "slice"], ["spread"], "nth_of_source")
-
-    offsets = [(F.pmod(F.xxhash64("key", F.lit(seed), F.lit(k)), F.lit(4096)) + 0.5) / 4096 for k in range(OFFSETS)]
-    tried = numbered(rows.drop("row"), sizes, *place).groupBy("key", "target").agg(
-        *[F.sum(F.col("size") * copies(offset)).alias(f"taken{k}") for k, offset in enumerate(offsets)])
-    nearest = F.least(*[F.struct(F.abs(F.col(f"taken{k}") - F.col("target")), offset.alias("offset"))
-                        for k, offset in enumerate(offsets)])
-    chosen = tried.select("key", nearest["offset"].alias("offset"))
-    ranked = numbered(rows, sizes.join(chosen, "key"), *place)
-    return unpacked(ranked.withColumn("copies", copies(F.col("offset"))), "size", "source_size", "target", "copies")
+    steps = steps.select("key", "step", "first").join(source_targets(sources, max_repeats), "key")
+
+    ranked = numbered(rows, counts, ["key", "step"], ["size", "slice"], ["spread"], "place").join(steps, ["key", "step"])
+    rate, nth = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.col("first") + F.col("place")
+    offset = (F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) + 0.5) / (1 << 30)
+    copies = F.floor(rate * (nth + 1) + offset) - F.floor(rate * nth + offset)
+    return unpacked(ranked.withColumn("copies", copies.cast("int")), "size", "source_size", "target", "copies")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

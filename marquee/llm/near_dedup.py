@@ -133,11 +133,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
 def without_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """The documents less all but one of each group of near duplicates; columns stay as they are.
 
-    Of rows that repeat a doc_id one stays. Rows without doc_id all stay.
+    Texts decide, not ids: where several texts bear one doc_id, each is a document of its own.
+    Of rows with equal doc_id and text one stays. Rows without doc_id all stay.
     """
-    dropped = near_duplicates(docs, percent, width).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.bool_or("kept").alias("stays"))
-    own = packed(docs, id=F.col("doc_id").cast("long"))
-    chosen = own.where("id IS NOT NULL").join(dropped.where("stays").select(F.col("doc_id").alias("id")), "id")
+    own = packed(docs, id=F.col("doc_id").cast("long"), text=F.col("text").cast("string"))
+    hashed = F.xxhash64("id", "text")
+    shared = materialize(own.where("id IS NOT NULL").select("id", hashed.alias("text")).groupBy("id")
+                         .agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b").select("id"))
+    if not shared.isEmpty():
+        own = own.join(shared.withColumn("shared", F.lit(True)), "id", "left").select(
+            "row", F.when(F.col("shared"), hashed).otherwise(F.col("id")).alias("id"), "text")
+    found = near_duplicates(own.select(F.col("id").alias("doc_id"), "text"), percent, width)
+    stays = found.where("doc_id IS NOT NULL AND kept").select(F.col("doc_id").alias("id")).distinct()
+    chosen = own.where("id IS NOT NULL").join(stays, "id")
     once = chosen.groupBy("id").agg(F.first("row").alias("row")).select("row")
     return unpacked(once.union(own.where("id IS NULL").select("row")))

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import language_id, line_dedup, mixing, near_dedup, packing, queries, sharding, token_counts
+from marquee.llm import language_id, line_dedup, mixing, near_dedup, packing, queries, sharding, token_counts, word_splits
 from tests.llm import brute
 
 
@@ -74,6 +74,28 @@ def test_one_of_each_group_stays(spark, odd):
     assert left.doc_id.isna().sum() == 2 and list(left.columns) == odd.columns
 
 
+def test_texts_that_share_a_doc_id_are_documents_of_their_own(spark):
+    one, other = "a b c d e f", "u v w x y z"
+    docs = spark.createDataFrame([(1, one), (1, other), (2, one), (2, one), (3, None), (3, None)], "doc_id long, text string")
+    left = Counter(r.text for r in near_dedup.without_near_duplicates(docs).collect())
+    assert left == {one: 1, other: 1, None: 1}
+
+
+def test_mix_is_systematic_sampling(spark):
+    rng = random.Random(9)
+    # Every size once, so that the order of documents is known.
+    rows = [(k, f"s{k % 3}", size) for k, size in enumerate(rng.sample(range(1, 9000), 600))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words long").withColumn("text", F.lit(""))
+    weights = spark.createDataFrame([("s0", 1), ("s1", 2), ("s2", 4)], "source string, weight long")
+    got = mixing.mix(docs, weights, F.col("words")).toPandas().sort_values("size")
+    for _, mine in got.groupby("source"):
+        rate = mine.target.iloc[0] / mine.source_size.iloc[0]
+        # One offset from 0 to 1 explains how many copies the first n documents get, for each n.
+        ahead = [c - rate * n for n, c in enumerate(mine["copies"].cumsum(), 1)]
+        assert max(0, *ahead) < min(1, *[a + 1 for a in ahead]) + 1e-9
+        assert abs((mine["copies"] * mine["size"]).sum() - mine.target.iloc[0]) <= mine["size"].max()
+
+
 def test_mix_reaches_targets(spark, root):
     got = queries.source_mix(spark, root).toPandas()
     table = read(root)
@@ -81,7 +103,7 @@ def test_mix_reaches_targets(spark, root):
     assert (got.taken <= 3 * got["size"]).all()
     largest = got.groupby("source", dropna=False)["size"].max()
     sources = got.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"), own=("source_size", "first"))
-    assert ((sources.taken - sources.target).abs() <= largest + 0.1 * sources.target).all()
+    assert ((sources.taken - sources.target).abs() <= largest).all()
     assert sources.target.sum() == pytest.approx(got["size"].sum())
     # Below their limit all sources have the same target per unit of weight.
     names = sorted(sources.index, key=lambda s: (not isinstance(s, str), s if isinstance(s, str) else ""))
@@ -97,7 +119,8 @@ def test_small_sources_come_near_their_targets(spark):
     weights = spark.createDataFrame([(f"s{k}", k + 1) for k in range(4)], "source string, weight long")
     got = mixing.mix(docs, weights, F.col("words")).toPandas()
     taken = (got["copies"] * got["size"]).groupby(got.source).sum()
-    assert ((taken / got.groupby("source").target.first() - 1).abs() < 0.1).all()
+    # Documents are taken whole and with equal chances: a source can be off by its longest one, not more.
+    assert ((taken - got.groupby("source").target.first()).abs() < 3000).all()
 
 
 def test_mix_does_not_depend_on_partitions(spark, root):
@@ -144,21 +167,43 @@ def test_shared_lines_go_but_for_the_first(spark):
     assert got.text[99] is None and got.text[98] == ""
 
 
-def test_shared_lines_equal_exact_counts(spark, root):
-    table = read(root)
-    sites = defaultdict(set)
-    for source, text in zip(table.source, table.text):
-        for line in (text_of(text) or "").split("\n"):
-            if line.strip(" "):
-                sites[line.strip(" ").lower()].add(text_of(source))
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    got = line_dedup.without_shared_lines(docs, 4).toPandas()
-    left = Counter(x.strip(" ").lower() for t in got.text for x in (text_of(t) or "").split("\n"))
-    shared = {line for line, s in sites.items() if len(s) >= 4}
-    assert shared and len(got) == len(table)
-    repeats = table.duplicated(["doc_id", "source", "text"]).any()
-    assert all(left[line] == 1 or repeats for line in shared)
-    assert sum(left[line] for line in sites) == sum(left.values()) - left[""]
+def without_shared_plainly(rows, min_sites):
+    """Texts by doc_id, less the lines on ``min_sites`` sources or more; the first occurrence of each stays."""
+    sites, seen, left = defaultdict(set), set(), {}
+    for _, source, text in rows:
+        for line in (text or "").split("\n"):
+            sites[line.strip().lower()].add(source)
+    for doc_id, _, text in sorted(rows, key=lambda r: r[0]):
+        kept = []
+        for line in (text or "").split("\n"):
+            bare = line.strip().lower()
+            if not bare or len(sites[bare]) < min_sites or bare not in seen:
+                kept.append(line)
+            seen.add(bare)
+        left[doc_id] = None if text is None else "\n".join(kept)
+    return left
+
+
+def test_shared_lines_equal_plain_version(spark, root):
+    table = read(root).dropna(subset=["doc_id"]).drop_duplicates("doc_id")
+    rows = [(int(k), text_of(s), text_of(t)) for k, s, t in zip(table.doc_id, table.source, table.text)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_shared_lines(docs, 4).collect()}
+    want = without_shared_plainly(rows, 4)
+    assert got == want and want != {k: t for k, _, t in rows}
+
+
+def test_blank_lines_stay_whatever_white_space_they_hold(spark):
+    # Made up: sites with Windows line ends and tabs between paragraphs.
+    rows = [(k, f"site{k}", f"text {k}\r\n\r\n\t\n\u3000\nMenu\r\nend {k}") for k in range(12)]
+    got = line_dedup.without_shared_lines(spark.createDataFrame(rows, "doc_id long, source string, text string")).toPandas()
+    assert got.set_index("doc_id").text.to_dict() == {k: t if k == 0 else t.replace("Menu\r\n", "") for k, _, t in rows}
+
+
+def test_long_chunks_are_not_kept():
+    memo = word_splits.Memo(len)
+    assert memo["x" * 500] == 500 and memo["x" * 5] == 5
+    assert list(memo) == ["xxxxx"]
 
 
 def greedy_pieces(vocabulary: set[str], word: str) -> int:
