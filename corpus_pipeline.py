@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import language_id, line_dedup, mixing, near_dedup, packing
-from marquee.session import checkpoint_dir
+from marquee.session import checkpoint_dir, materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets ``lang`` to the language found in the text; documents in no language go."""
-    found = language_id.with_language(docs, language_id.fit_languages(docs))
+    """Sets ``lang`` to the language found in the text; documents in no language go.
+
+    Without a labelled document nothing can be learned, and all stay as they are.
+    """
+    net = language_id.fit_languages(docs)
+    if net is None:
+        return docs
+    found = language_id.with_language(docs, net)
     return (found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred"))
             .select(*docs.columns))
 
@@ -43,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts the token ids of all documents into pieces and packs these into sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer))
+    return packing.pack(materialize(packing.token_pieces(docs, tokenizer)))
 
 
 STAGES = [
