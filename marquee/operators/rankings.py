@@ -138,6 +138,20 @@ def sample_fraction(users: DataFrame, ranked_list: DataFrame, fraction: float =
             .select("user_id", F.col("_p.rank").alias("rank"), F.col("_p.movie_id").alias("movie_id")))
 
 
+def sample_exact(movie_genres: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
+    """Exactly ``n`` random movies of every genre, or all of a genre that has fewer.
+
+    Each row has its own reproducible random number, and the ``n`` smallest of a genre are
+    the sample. Samples of parts merge into the sample of the whole: every partition passes
+    on ``n`` rows of a genre at most, so a genre with most of the catalogue is no burden.
+    """
+    u = keyed_uniform(seed, "genre", "movie_id")
+    order = Window.partitionBy("genre").orderBy("_u", "movie_id")
+    return (movie_genres.select("genre", "movie_id", "title", u.alias("_u"))
+            .withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= n)
+            .select("genre", "rank", "movie_id", "title"))
+
+
 def stack_rankings(most: DataFrame, top: DataFrame, genre: DataFrame) -> DataFrame:
     """The three rankings in one table, labelled by list; nothing is removed."""
     cols = ["list", "genre", "rank", "movie_id", "n_ratings", "avg_rating"]

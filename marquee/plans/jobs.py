@@ -23,12 +23,14 @@ from marquee.operators import topk
 from marquee.operators import genre as gen
 from marquee.operators import ratings as rat
 from marquee.operators import rankings as rk
+from marquee.operators import pattern_search
 from marquee.operators import similar
 from marquee.plans.context import Job
 from marquee.session import materialize
 from marquee.streaming import streams
 from marquee.sources import metadata as meta
-from marquee.sources.tables import MOVIES_EXPORT, RATINGS_EXPORT, RAW_TABLES, read_csv, read_table
+from marquee.sources.tables import (COMMENT_FIELDS, MOVIES_EXPORT, RATINGS_EXPORT, RAW_TABLES, read_csv, read_documents,
+                                    read_table)
 
 # ---------------------------------------------------------------- ratings
 
@@ -191,6 +193,19 @@ def search_titles(spark: SparkSession, root: str) -> DataFrame:
     return cat.search_titles(job.t.api_calls, job.t.movies)
 
 
+def search_titles_by_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """Title searches with the term as a regular expression; those with an invalid one are listed in a table."""
+    job = Job(spark, root)
+    searches = materialize(pattern_search.read_patterns(job.t.api_calls))
+    job.store.publish(searches.where("fixed IS NULL").select("call_id", "pattern"), "invalid_searches")
+    return pattern_search.search_by_pattern(searches, job.t.movies)
+
+
+def sample_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Ten random movies of every genre of the catalogue, for browsing beyond the rankings."""
+    return rk.sample_exact(cat.explode_genres(Job(spark, root).t.movies))
+
+
 # ---------------------------------------------------------------- metadata
 
 
@@ -232,6 +247,17 @@ def load_csv_export(spark: SparkSession, root: str, ratings_path: str, movies_pa
                     F.timestamp_seconds("timestamp").alias("rated_at"), "title", "genres"))
 
 
+def load_comment_documents(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Comments from a dump of their collection; lines that are no such document go to a quarantine table.
+
+    ``root`` names the site's tables, beside whose stored results the quarantine lies.
+    """
+    job = Job(spark, root)
+    rows = materialize(read_documents(job.spark, path, COMMENT_FIELDS, bad_rows="line"))
+    job.store.publish(rows.where("line IS NOT NULL").select("line"), "comment_documents_quarantine")
+    return rows.where("line IS NULL").drop("line")
+
+
 # ---------------------------------------------------------------- activity
 
 

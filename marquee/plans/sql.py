@@ -656,3 +656,16 @@ SELECT s.source, n.n_users, count(l.user_id) AS n_lists, count(l.user_id) FILTER
        count(l.user_id) FILTER (l.hit) / nullif(n.n_users, 0) AS hit_rate
 FROM sources s CROSS JOIN (SELECT count(*) AS n_users FROM tests) n LEFT JOIN lists l USING (source)
 GROUP BY s.source, n.n_users"""
+
+SEARCH_TITLES_BY_PATTERN_SQL = """
+SELECT call_id, CAST(rank AS INTEGER) AS rank, movie_id, title FROM (
+  SELECT c.call_id, m.movie_id, m.title, row_number() OVER (PARTITION BY c.call_id ORDER BY m.movie_id) AS rank
+  FROM api_calls c JOIN movies m ON coalesce(try(regexp_matches(m.title, c.arg, 'i')), false)
+  WHERE c.route = 'searchmovie')
+WHERE rank <= 10"""
+
+SAMPLE_EXACT_SQL = "WITH" + EXPLODED + f"""
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY {_u("'0:' || genre || ':' || movie_id")}, movie_id) AS rank
+  FROM exploded)
+WHERE rank <= 10"""

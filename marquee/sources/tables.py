@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MOVIES = T.StructType([
@@ -112,6 +113,11 @@ MOVIES_EXPORT = T.StructType([
 ])
 
 
+# Documents of the site's comment collection.
+COMMENT_FIELDS = {"comment_id": ("_id", "bigint"), "user_id": ("uid", "bigint"), "movie_id": ("movieid", "bigint"),
+                  "body": ("comment", "string"), "posted": ("date", "string")}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -149,6 +155,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     return reader.schema(kept).option("columnNameOfCorruptRecord", bad_rows).csv(path)
 
 
+def read_documents(spark: SparkSession, path: str, fields: dict[str, tuple[str, str]],
+                   bad_rows: str | None = None) -> DataFrame:
+    """Load a dump of a document collection, one JSON document per line, as a typed table.
+
+    ``fields`` says which columns to make: ``{column: (name in the documents, type)}``. Other
+    fields are skipped while parsing; an absent field is null. Text is taken as it is, also when
+    it looks like a number. Files are split over tasks, and filters on plain columns reach the
+    parser. A line that is no such document fails the read. With ``bad_rows`` it stays, with nulls
+    in place of what could not be read, and the column of that name holds the line.
+    """
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in [(bad_rows or "_line", "string"), *fields.values()])
+    reader = spark.read.schema(schema).option("mode", "PERMISSIVE" if bad_rows else "FAILFAST")
+    rows = reader.option("columnNameOfCorruptRecord", bad_rows or "_line").option("encoding", "UTF-8").json(path)
+    return rows.select(*[F.col(f"`{name}`").alias(column) for column, (name, _) in fields.items()], *([bad_rows] if bad_rows else []))
+
+
 def read_format(spark: SparkSession, fmt: str, path: str | None = None,
                 schema: T.StructType | None = None, **options: str) -> DataFrame:
     """Load a stored collection in any Spark data source format (JSON lines, Parquet, a connector)."""

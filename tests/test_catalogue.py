@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from marquee.operators import catalogue
+from marquee.functions import keyed_uniform
+from marquee.operators import catalogue, rankings
 from marquee.plans import jobs, sql
 from tests.frames import assert_same
 
@@ -17,6 +19,7 @@ CASES = [
     ("expand_id_lists", sql.EXPAND_ID_LISTS_SQL),
     ("item_cards", sql.ITEM_CARDS_SQL),
     ("search_titles", sql.SEARCH_TITLES_SQL),
+    ("sample_exact", sql.SAMPLE_EXACT_SQL),
 ]
 
 
@@ -37,3 +40,17 @@ def test_search_answers_terms_of_every_length(spark):
         hits = [m for m, t in enumerate(titles) if term is not None and (term == "" or term.lower() in (t or "").lower())]
         want |= {(call, rank, movie) for rank, movie in enumerate(hits[:2], 1)}
     assert found == want
+
+
+def test_exact_sample_of_a_crowded_genre(spark):
+    rows = spark.range(40_000).select(F.when(F.col("id") % 50 == 0, "War").otherwise("Drama").alias("genre"),
+                                      F.col("id").alias("movie_id"), F.lit("t").alias("title"))
+    sample = rankings.sample_exact(rows.repartition(7), n=25, seed=3)
+    got = {(r.genre, r["rank"], r.movie_id) for r in sample.collect()}
+    drawn = sorted((r.genre, r.u, r.movie_id) for r in rows.withColumn("u", keyed_uniform(3, "genre", "movie_id")).collect())
+    want = {(g, rank, movie) for g in ("War", "Drama")
+            for rank, (_, _, movie) in enumerate([d for d in drawn if d[0] == g][:25], 1)}
+    assert got == want
+    # Each partition cuts its groups before the shuffle.
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("WindowGroupLimit") < plan.index("Exchange") < plan.rindex("WindowGroupLimit")

@@ -72,3 +72,25 @@ def test_export_is_joined_and_bad_lines_are_kept(spark, tmp_path):
     bad = store_for(spark, str(tmp_path)).read("export_quarantine").collect()
     assert sorted((r.export, r.line.strip()) for r in bad) == [
         ("movies", 'nine,"x","y"'), ("ratings", "3,9,2.0"), ("ratings", "x,7,3.0,5")]
+
+
+def test_document_dump_round_trip(spark, root, tmp_path):
+    comments = tables.read_table(spark, root, "comments").repartition(5)
+    fields = tables.COMMENT_FIELDS
+    comments.select(*[F.col(column).alias(name) for column, (name, _) in fields.items()]).write.json(str(tmp_path / "dump"))
+    back = jobs.load_comment_documents(spark, root, str(tmp_path / "dump"))
+    _same(comments, back)
+    assert tables.read_documents(spark, str(tmp_path / "dump"), fields).rdd.getNumPartitions() > 1
+
+
+def test_documents_keep_every_letter(spark, tmp_path):
+    # Made-up comments with everything that could be read as something else.
+    bodies = ["", " a ", "007", "2020-01-01T00:00:00Z", 'q"\\q\\n', "l\nl\r\nl\u2028l\x85", "\x01\x7f\t", "é漢😀", "null", "{}", None]
+    rows = spark.createDataFrame([((1 << 62) + k, body) for k, body in enumerate(bodies)], "_id long, comment string")
+    rows.write.json(str(tmp_path / "dump"))
+    (tmp_path / "dump" / "more.json").write_text('{"_id": 5, "comment": 7.5, "other": [1]}\n{"_id": "x"}\n{broken\n')
+    fields = {"comment_id": ("_id", "bigint"), "body": ("comment", "string")}
+    found = tables.read_documents(spark, str(tmp_path / "dump"), fields, bad_rows="line").collect()
+    good = {r.comment_id: r.body for r in found if r.line is None}
+    assert good == {(1 << 62) + k: body for k, body in enumerate(bodies)} | {5: "7.5"}
+    assert sorted(r.line for r in found if r.line is not None) == ['{"_id": "x"}', "{broken"]
