@@ -53,7 +53,7 @@ def vocabulary_positions(genres=GENRE_VOCABULARY):
 def clean_catalogue(movies: DataFrame) -> DataFrame:
     """Typed catalogue: title without a trailing ' (YYYY)', the year as int, genres as a list."""
     title = strip_space("title")
-    year_at_end = r"^(.*) \((\d{4})\)$"
+    year_at_end = r"(?s)^(.*) \((\d{4})\)$"  # titles may span lines
     has_year = title.rlike(year_at_end)
     pieces = F.filter(F.transform(F.split(F.col("genres"), r"\|", -1), lambda p: strip_space(p)),
                       lambda p: p != "")

@@ -24,6 +24,7 @@ from marquee.operators import genre as gen
 from marquee.operators import ratings as rat
 from marquee.operators import rankings as rk
 from marquee.operators import pattern_search
+from marquee.operators import sequential
 from marquee.operators import similar
 from marquee.plans.context import Job
 from marquee.session import materialize
@@ -266,10 +267,14 @@ def lookup_users(spark: SparkSession, root: str) -> DataFrame:
     return act.lookup_users(job.t.api_calls, job.t.users)
 
 
-def user_lookup_by_name(spark: SparkSession, root: str) -> DataFrame:
-    """Accounts behind the name typed at each sign-in."""
+def user_lookup_by_name(spark: SparkSession, root: str, users: DataFrame | None = None) -> DataFrame:
+    """Accounts behind the name typed at each sign-in.
+
+    Pass ``all_users(spark, root)`` to find accounts that ``register_users`` has added as well.
+    """
     job = Job(spark, root)
-    return act.lookup_user_names(read_table(job.spark, root, "sign_ins").select("sign_in_id", "username"), job.t.users)
+    return act.lookup_user_names(read_table(job.spark, root, "sign_ins").select("sign_in_id", "username"),
+                                 job.t.users if users is None else users)
 
 
 def user_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -329,25 +334,28 @@ def column_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_users(spark: SparkSession, root: str) -> DataFrame:
-    """Process the logged sign-ups; accepted users are appended to the users table in one write.
+    """Process the logged sign-ups. One write appends their decisions and with them the new accounts.
 
     Each decision is kept by call. A rerun returns the earlier ones and decides only calls that
-    are new since, so nobody is rejected because of their own sign-up.
+    are new since, so nobody is rejected because of their own sign-up. ``all_users`` reads the
+    accounts of the site's table together with those added here.
     """
     job = Job(spark, root)
     calls = job.t.api_calls
     undecided = act.register_users(calls.limit(0), job.t.users)
     earlier = job.store.read_all("registrations", undecided)
-    accepted = earlier.filter("accepted").select("user_id", "username")
-    users = job.store.read_or("users", job.t.users).unionByName(accepted).distinct()
     new = calls.join(earlier.select("call_id"), "call_id", "left_anti")
     if new.filter(F.col("route") == "register").isEmpty():
         return earlier
-    job.store.append(act.register_users(new, users), "registrations")
-    decided = job.store.read_all("registrations", undecided)
-    added = decided.filter("accepted").select("user_id", "username")
-    job.store.publish(users.unionByName(added).distinct(), "users")
-    return decided
+    job.store.append(act.register_users(new, all_users(spark, root)), "registrations")
+    return job.store.read_all("registrations", undecided)
+
+
+def all_users(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of the site's table and those that ``register_users`` has added."""
+    job = Job(spark, root)
+    decided = job.store.read_all("registrations", act.register_users(job.t.api_calls.limit(0), job.t.users))
+    return job.t.users.select("user_id", "username").unionByName(decided.where("accepted").select("user_id", "username"))
 
 
 def append_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -510,6 +518,15 @@ def train_factors(spark: SparkSession, root: str, epochs: int = 10, lr: float =
     return job.store.publish_and_read(final, "factors_trained")
 
 
+def train_factors_in_order(spark: SparkSession, root: str, epochs: int = 10, lr: float = 0.01, rank: int = 5) -> DataFrame:
+    """Train the factors rating by rating, each change at once, and store them as a new snapshot."""
+    job = Job(spark, root)
+    current = job.current(reused=True)
+    start = fac.starting_vectors(_rated_ids(current), _stored_vectors(job, rank), rank)
+    trained = sequential.train_in_order(current, start, epochs, lr)
+    return job.store.publish_and_read(fac.cells_of(trained), "factors_in_order")
+
+
 def fit_factors_als(spark: SparkSession, root: str) -> DataFrame:
     """Rank-5 ALS factors of all current ratings, stored as a factor-cell snapshot."""
     job = Job(spark, root)
@@ -525,7 +542,7 @@ def tune_factors(spark: SparkSession, root: str, regs: tuple[float, ...] = (0.1,
     compared = als.compare_penalties(current, regs)
     if not current.isEmpty():
         best = compared.where("chosen").first().reg
-        job.store.publish(fac.cells_of(als.fit_factors_als(current, reg=best)), "factors_als")
+        job.store.publish(fac.cells_of(als.fit_factors_als(current, reg=best, sweeps=0)), "factors_als")
     return compared
 
 

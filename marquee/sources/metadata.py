@@ -46,15 +46,31 @@ DOCUMENT = T.StructType([
 ])
 
 
+def _is_document() -> Column:
+    """True where ``doc`` is one JSON value and nothing else.
+
+    The parser stops after the first value. Text behind it shows only when the document stands
+    inside another one: as the single element of a list, and as a field.
+    """
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), "doc", F.lit(after)))
+    element = lambda k: F.try_variant_get(inside("[", "]"), f"$[{k}]", "variant")
+    return element(0).isNotNull() & element(1).isNull() & inside('{"doc":', "}").isNotNull()
+
+
+def _checked(docs: DataFrame) -> DataFrame:
+    """The documents, read with the last value where one names a field twice, as JSON allows."""
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return docs
+
+
 def readable(docs: DataFrame) -> DataFrame:
     """Documents whose text is valid JSON."""
-    return docs.filter(F.expr("try_parse_json(doc)").isNotNull())
+    return _checked(docs).filter(_is_document())
 
 
 def unreadable(docs: DataFrame) -> DataFrame:
     """Documents whose text is not valid JSON, for the quarantine table."""
-    return docs.filter(F.expr("try_parse_json(doc)").isNull()).select(
-        "movie_id", "fetched_at", "doc")
+    return _checked(docs).filter(~_is_document()).select("movie_id", "fetched_at", "doc")
 
 
 def ingest_metadata(docs: DataFrame) -> DataFrame:
@@ -70,10 +86,16 @@ def ingest_metadata(docs: DataFrame) -> DataFrame:
     m = F.col("_j.data.movieDetails.movie")
     value = F.try_parse_json("doc")
 
+    field = lambda name, kind: F.try_variant_get(value, f"$.data.movieDetails.movie.{name}", kind)
+
     def text(name: str) -> Column:
         """A text field; null where the document holds a number or another type."""
-        field = F.try_variant_get(value, f"$.data.movieDetails.movie.{name}", "variant")
-        return F.when(F.schema_of_variant(field) == "STRING", m[name])
+        return F.when(F.schema_of_variant(field(name, "variant")) == "STRING", m[name])
+
+    def texts(name: str) -> Column:
+        """A list of texts; null where the document holds anything else, also within the list."""
+        is_text = lambda x: x.isNull() | F.schema_of_variant(x).isin("STRING", "VOID")
+        return F.when(F.forall(field(name, "array<variant>"), is_text), m[name])
 
     return parsed.select(
         "movie_id", "fetched_at",
@@ -86,12 +108,12 @@ def ingest_metadata(docs: DataFrame) -> DataFrame:
         m["runtime"].alias("runtime"),
         F.try_to_date(m["releaseDate"], "yyyy-MM-dd").alias("release_date"),
         m["releaseYear"].try_cast("int").alias("release_year"),
-        m["genres"].alias("genres"),
-        m["languages"].alias("languages"),
-        m["directors"].alias("directors"),
-        m["actors"].alias("actors"),
+        texts("genres").alias("genres"),
+        texts("languages").alias("languages"),
+        texts("directors").alias("directors"),
+        texts("actors").alias("actors"),
         text("posterPath").alias("poster_path"),
-        m["backdropPaths"].alias("backdrop_paths"),
+        texts("backdropPaths").alias("backdrop_paths"),
         text("plotSummary").alias("plot_summary"),
     )
 

@@ -54,3 +54,9 @@ def test_exact_sample_of_a_crowded_genre(spark):
     # Each partition cuts its groups before the shuffle.
     plan = sample._jdf.queryExecution().executedPlan().toString()
     assert plan.index("WindowGroupLimit") < plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+
+
+def test_years_of_titles_that_span_lines(spark):
+    movies = spark.createDataFrame([(1, "Two\nlines (2010)", "Drama"), (2, "Two (2010)\nlines", "")], "movie_id long, title string, genres string")
+    got = {r.movie_id: (r.title, r.release_year) for r in catalogue.clean_catalogue(movies).collect()}
+    assert got == {1: ("Two\nlines", 2010), 2: ("Two (2010)\nlines", None)}

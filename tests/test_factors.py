@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from marquee.operators import als, factors
+from marquee.operators import als, factors, sequential
 from marquee.plans import jobs, sql
 from tests.frames import assert_same, duck
 
@@ -89,3 +89,37 @@ def test_als_beats_the_mean(spark, root):
     base = np.sqrt(np.mean((pred.rating - pred.rating.mean()) ** 2))
     assert len(pred) == current.count()
     assert rmse <= 0.95 * base
+
+
+def test_sweeps_lower_the_penalised_error(spark):
+    rng = np.random.default_rng(4)
+    rows = [(u, m, float(rng.integers(1, 11)) / 2) for u in range(30) for m in range(20) if rng.random() < 0.6]
+    current = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    fitted = [{(r.side, r.id): np.array(r.vector) for r in als.fit_factors_als(current, rank=2, reg=0.3, sweeps=n).collect()} for n in (0, 3)]
+    before, after = [sum((r - v["user", u] @ v["movie", m]) ** 2 for u, m, r in rows) + 0.3 * sum(x @ x for x in v.values()) for v in fitted]
+    assert after < before
+    # The last sweep ends with the movies: none can be moved to lower the error further.
+    for (side, movie), q in fitted[1].items():
+        if side == "movie":
+            mine = [(fitted[1]["user", u], r) for u, m, r in rows if m == movie]
+            assert np.allclose(0.3 * q, sum((r - p @ q) * p for p, r in mine), atol=1e-9)
+
+
+def test_training_in_order_equals_plain_loop(spark):
+    rng = np.random.default_rng(5)
+    t0 = dt.datetime(2020, 1, 1)
+    pairs = {(1, int(m)) for m in range(-3, 60)} | {(int(u), int(m)) for u, m in rng.integers(-5, 60, (300, 2))}
+    rows = [(u, m, float(rng.integers(1, 11)) / 2, t0 + dt.timedelta(days=int(rng.integers(0, 9))), seq) for seq, (u, m) in enumerate(sorted(pairs))]
+    current = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp, seq long")
+    p = {u: rng.random(3) for u, *_ in rows}
+    q = {m: rng.random(3) for _, m, *_ in rows}
+    start = [("user", k, v.tolist()) for k, v in p.items()] + [("movie", k, v.tolist()) for k, v in q.items()]
+    got = sequential.train_in_order(current, spark.createDataFrame(start, "side string, id long, vector array<double>"), epochs=2, lr=0.1).collect()
+    for _ in range(2):
+        for u, m, rating, _, _ in sorted(rows, key=lambda r: ((r[1] - r[0]) % 8, r[0] % 8, r[3], r[4])):
+            e = rating - min(max(p[u] @ q[m], 0.5), 5)
+            p[u] = p[u] + 0.1 * e * q[m]
+            q[m] = q[m] + 0.1 * e * p[u]
+    assert len(got) == len(start)
+    for row in got:
+        assert np.allclose(row.vector, (p if row.side == "user" else q)[row.id], atol=1e-12)

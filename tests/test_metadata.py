@@ -50,3 +50,22 @@ def test_escaped_and_plain_unicode_read_the_same(spark):
     docs = spark.createDataFrame(rows, "movie_id long, fetched_at timestamp, doc string")
     titles = {r.movie_id: r.title for r in metadata.ingest_metadata(docs).collect()}
     assert titles[1] == titles[2] == "Ünïcødé 東京"
+
+
+def test_only_valid_json_counts(spark):
+    t = dt.datetime(2020, 1, 1)
+    good = _doc(1, "Good", ["/a.jpg"])
+    # Made up: text behind a document, and a field named twice.
+    texts = [good + " x", good + "}", good + ',{"a": 1}', good + '] [{}', good + ', "b": 1', "", good.replace('"title"', '"title": "Old", "title"'), good + "\n "]
+    docs = spark.createDataFrame([(k, t, text) for k, text in enumerate(texts)], "movie_id long, fetched_at timestamp, doc string")
+    assert {r.movie_id: r.title for r in metadata.ingest_metadata(docs).collect()} == {6: "Good", 7: "Good"}
+    assert {r.movie_id for r in metadata.unreadable(docs).collect()} == set(range(6))
+
+
+def test_lists_with_other_values_are_null(spark):
+    t = dt.datetime(2020, 1, 1)
+    lists = [["/a.jpg", None], [7], ["/a.jpg", 7], [{"p": 1}], "/a.jpg", [], [True], None]
+    docs = spark.createDataFrame([(k, t, _doc(k, "T", paths)) for k, paths in enumerate(lists)], "movie_id long, fetched_at timestamp, doc string")
+    found = metadata.ingest_metadata(docs)
+    assert {r.movie_id: r.backdrop_paths for r in found.collect()} == dict.fromkeys(range(8)) | {0: ["/a.jpg", None], 5: []}
+    assert [r.movie_id for r in metadata.poster_urls(found).where("poster_url IS NOT NULL").collect()] == [0]

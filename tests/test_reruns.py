@@ -59,6 +59,11 @@ def test_sign_ups_keep_their_decisions(spark, tmp_path):
     assert {r.call_id: (r.accepted, r.user_id) for r in jobs.register_users(spark, root).collect()} == first
     assert sign_up(6, "cy", "dee") == first | {6: (False, None), 7: (True, 10)}
 
+    rows = [(1, datetime(2020, 2, 1), "dee"), (2, datetime(2020, 2, 1), "ann"), (3, datetime(2020, 2, 1), "eve")]
+    spark.createDataFrame(rows, SCHEMAS["sign_ins"]).write.parquet(f"{root}/sign_ins.parquet")
+    found = jobs.user_lookup_by_name(spark, root, jobs.all_users(spark, root)).collect()
+    assert {r.sign_in_id: r.user_ids for r in found} == {1: [10], 2: [7], 3: []}
+
 
 def test_training_equals_repeated_steps_and_sees_new_ratings(spark, grown):
     root = grown(0)
