@@ -8,8 +8,8 @@ and a document is taken once for each integer that its stretch of the sum crosse
 
 Documents stand in order of size, so the sample has the source's own mixture of short and
 long documents, and a source misses its target by less than its longest document. Places
-come from counts: first within classes of like sizes, then from class to class, so no
-source is sorted in one task.
+come from counts: within a size, from size to size among like sizes, and from there to the
+whole source, so no source is sorted in one task.
 
 Defined results: null text has size 0; null is a source of its own; a source
 without a weight, and an empty source, has target 0; repeated rows count each.
@@ -65,18 +65,21 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, size: Column | None =
     rows = rows.withColumns({"step": F.floor(F.log2(F.col("size") + 1) * 8).cast("int"),
                              "spread": F.xxhash64("row")}).withColumn("slice", sliced(F.col("spread")))
     counts = rows.groupBy("key", "step", "size", "slice").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("key").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    steps = (counts.groupBy("key", "step").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("size")).alias("words"))
-             .withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    before = lambda order, *group: F.coalesce(
+        F.sum("n").over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = counts.groupBy("key", "step", "size").agg(F.sum("n").alias("n")).withColumn("earlier", before("size", "key", "step"))
+    steps = (sizes.groupBy("key", "step").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("size")).alias("words"))
+             .withColumn("first", before("step", "key")))
     sources = steps.groupBy("key").agg(F.sum("words").alias("source_size"))
     if weights is None:
         sources = sources.withColumn("weight", F.pow("source_size", F.lit(0.7)))
     else:
         sources = sources.join(weights.select(_source_key("source").alias("key"), "weight"), "key", "left")
-    steps = steps.select("key", "step", "first").join(source_targets(sources, max_repeats), "key")
+    parts = (counts.join(sizes.drop("n"), ["key", "step", "size"]).join(steps.select("key", "step", "first"), ["key", "step"])
+             .join(source_targets(sources, max_repeats), "key"))
 
-    ranked = numbered(rows, counts, ["key", "step"], ["size", "slice"], ["spread"], "place").join(steps, ["key", "step"])
-    rate, nth = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.col("first") + F.col("place")
+    ranked = numbered(rows, parts, ["key", "step", "size"], ["slice"], ["spread"], "place")
+    rate, nth = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.col("first") + F.col("earlier") + F.col("place")
     offset = (F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) + 0.5) / (1 << 30)
     copies = F.floor(rate * (nth + 1) + offset) - F.floor(rate * nth + offset)
     return unpacked(ranked.withColumn("copies", copies.cast("int")), "size", "source_size", "target", "copies")
