@@ -753,7 +753,7 @@ def genre_leader_refresh_after_stream(spark: SparkSession, root: str) -> DataFra
     job = Job(spark, root)
     streams.keep_genre_leaders(streams.read_log(job.spark, root, "ratings"), job.t.movies, job.store,
                                job.store.root + "/_streams/genre_leaders")
-    return job.store.read_or(streams.LEADERS, rk.genre_leaders(job.t.movies, streams.kept_stats(job.store).empty))
+    return job.store.read_or(streams.LEADERS, rk.genre_leaders(job.t.movies, streams.kept_stats(job.store).limit(0)))
 
 
 def stream_tags(spark: SparkSession, root: str) -> DataFrame:

@@ -48,12 +48,12 @@ def test_ratings_in_many_batches(spark, root, monkeypatch, merge_every):
     checkpoint = store.root + "/_ck"
     streams.keep_ratings_current(streams.read_folder(spark, source, "ratings", 1), store,
                                  checkpoint)
-    ratings, stats = streams.kept_ratings(store), streams.kept_stats(store)
+    ratings = streams.kept_ratings(store)
     before = store.versions(ratings.changes)
     assert len(before) >= 5
     assert bool(store.versions(ratings.name)) == (merge_every == 2)
     assert_same(ratings.read(), root, sql.UPSERT_RATINGS_SQL)
-    assert_same(stats.read().drop("version"), root, sql.ITEM_STATS_SQL)
+    assert_same(streams.kept_stats(store).drop("version"), root, sql.ITEM_STATS_SQL)
     streams.keep_ratings_current(streams.read_folder(spark, source, "ratings", 1), store,
                                  checkpoint)
     assert store.versions(ratings.changes) == before
@@ -128,3 +128,20 @@ def test_genre_leaders_follow_each_batch(spark, root):
         want = genre_leaders(movies, item_stats_from_current(current), **limits)
         got = store.read(streams.LEADERS, version)
         assert want.count() > 0 and rows(spark_rows(got), got.columns) == rows(spark_rows(want), got.columns)
+
+
+def test_changes_tell_what_they_replace(spark, tmp_path):
+    """Late, invalid and repeated ratings change nothing; a stopped stream remembers after its restart."""
+    store = Store(spark, str(tmp_path / "store"))
+    columns = "user_id long, movie_id long, rating double, day int, seq long"
+    batches = [[(1, 9, 4.0, 5, 1), (1, 17, 2.0, 5, 2), (1, 9, 3.0, 4, 3), (2, 9, 1.0, 1, 4)],
+               [(1, 9, 5.0, 6, 5), (1, 17, 0.5, 1, 6), (2, 9, 9.0, 9, 7), (1, 9, 4.0, 5, 1)], [(1, 9, 4.5, 6, 8), (3, 9, None, 1, 9)]]
+    found = []
+    for batch in batches:
+        (spark.createDataFrame(batch, columns).selectExpr("user_id", "movie_id", "rating", "timestamp_seconds(day * 86400) AS rated_at", "seq")
+         .coalesce(1).write.mode("append").parquet(str(tmp_path / "in")))
+        streams.keep_ratings_current(streams.read_folder(spark, str(tmp_path / "in"), "ratings"), store, str(tmp_path / "ck"))
+        newest = store.read(streams.kept_ratings(store).changes)
+        found.append({(r.user_id, r.movie_id, r.rating, r.replaced) for r in newest.collect()})
+    assert found == [{(1, 9, 4.0, None), (1, 17, 2.0, None), (2, 9, 1.0, None)}, {(1, 9, 5.0, 4.0)}, {(1, 9, 4.5, 5.0)}]
+    assert {(r.movie_id, r.n_ratings, r.avg_rating) for r in streams.kept_stats(store).collect()} == {(9, 2, 2.75), (17, 1, 2.0)}
