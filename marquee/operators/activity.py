@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions import decimal_id, normalise_tag, parse_posted
+from marquee.functions import decimal_id, normalise_tag, parse_posted, round_half_up
 from marquee.operators.positions import number_all, number_within
 from marquee.operators.ratings import current_ratings, valid_ratings
 
@@ -209,3 +209,35 @@ def column_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def movie_pages(movies: DataFrame, stats: DataFrame, posters: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
+    """The page of every catalogue movie: title, mean rating, image address and its comments with their authors.
+
+    A page holds all comments of its movie, by id, and is thus as long as they are.
+    """
+    named = comments.join(users.select("user_id", "username"), "user_id", "left")
+    listed = named.groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct("comment_id", "username", "body", "posted"))).alias("comments"))
+    none = F.array().cast(listed.schema["comments"].dataType)
+    return (movies.select("movie_id", "title")
+            .join(stats.select("movie_id", round_half_up("avg_rating").alias("avg_rating")), "movie_id", "left")
+            .join(posters, "movie_id", "left").join(listed, "movie_id", "left")
+            .select("movie_id", "title", "avg_rating", "poster_url", F.coalesce("comments", none).alias("comments")))
+
+
+def user_retention(activity: DataFrame) -> DataFrame:
+    """Per month of first activity, how many of its users are active in each later month.
+
+    ``activity`` has user_id and the UTC time ``at`` of anything a user did. A user's months, which
+    the calendar bounds, are gathered before the shuffle, so busy users cost no more than others.
+    """
+    month = lambda at: F.trunc(at, "month")
+    users = (activity.where("user_id IS NOT NULL AND at IS NOT NULL").groupBy("user_id").agg(F.collect_set(month("at")).alias("months")))
+    active = users.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    number = lambda day: F.year(day) * 12 + F.month(day)
+    counts = (active.groupBy("cohort_month", (number("month") - number("cohort_month")).alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("n_active")))
+    # Everyone of a cohort is active in its first month.
+    sizes = counts.where("months_later = 0").select("cohort_month", F.col("n_active").alias("n_users"))
+    return counts.join(sizes, "cohort_month").select("cohort_month", "months_later", "n_users", "n_active",
+                                                     (F.col("n_active") / F.col("n_users")).alias("retention"))

@@ -10,11 +10,13 @@ operators directly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import activity as act
-from marquee.functions import decimal_id, round_half_up
+from marquee.functions import decimal_id, parse_posted, round_half_up
 from marquee.operators import als
 from marquee.operators import catalogue as cat
 from marquee.operators import content as con
@@ -314,6 +316,21 @@ def comment_counts(spark: SparkSession, root: str) -> DataFrame:
     return act.comment_counts(job.t.movies, job.t.comments)
 
 
+def movie_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The page of every catalogue movie, ready to serve, published whole."""
+    job = Job(spark, root)
+    pages = act.movie_pages(job.t.movies, rk.item_stats_from_current(job.current()), _posters(job), job.t.comments, job.t.users)
+    return job.store.publish_and_read(pages, "movie_pages")
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users come back in the months after their first rating, tag, comment or request."""
+    job = Job(spark, root)
+    logs = [(job.t.ratings, F.col("rated_at")), (job.t.tags, F.col("tagged_at")), (job.t.comments, parse_posted("posted")),
+            (job.t.api_calls, F.col("called_at"))]
+    return act.user_retention(reduce(DataFrame.unionByName, [log.select("user_id", at.alias("at")) for log, at in logs]))
+
+
 def normalise_times(spark: SparkSession, root: str) -> DataFrame:
     return act.normalise_times(Job(spark, root).t.comments)
 
@@ -626,6 +643,19 @@ def recommend_by_tag(spark: SparkSession, root: str) -> DataFrame:
     return _tag_picks(job, job.current())
 
 
+def recommendation_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """'Because you rated ...': the rated movie that is most like each recommended one."""
+    job = Job(spark, root)
+    current = job.current(reused=True)
+    return con.recommendation_reasons(materialize(_tag_picks(job, current)), current, _model_vectors(job), job.t.movies)
+
+
+def suggest_genres(spark: SparkSession, root: str) -> DataFrame:
+    """A genre for movies that have none, from the tag vectors of labelled movies."""
+    job = Job(spark, root)
+    return con.suggest_genres(job.t.movies, cat.explode_genres(job.t.movies), _model_vectors(job))
+
+
 def tag_documents(spark: SparkSession, root: str) -> DataFrame:
     return con.tag_documents(Job(spark, root).t.tags)
 

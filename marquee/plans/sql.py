@@ -669,3 +669,35 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title FROM (
   SELECT *, row_number() OVER (PARTITION BY genre ORDER BY {_u("'0:' || genre || ':' || movie_id")}, movie_id) AS rank
   FROM exploded)
 WHERE rank <= 10"""
+
+MOVIE_PAGES_SQL = "WITH" + STATS + "," + POSTERS + """,
+listed AS (SELECT c.movie_id, list({'comment_id': c.comment_id, 'username': u.username, 'body': c.body, 'posted': c.posted}
+                                   ORDER BY c.comment_id) AS comments
+           FROM comments c LEFT JOIN users u USING (user_id) GROUP BY c.movie_id)
+SELECT m.movie_id, m.title, floor(s.avg_rating * 100 + 0.5) / 100 AS avg_rating, p.poster_url, coalesce(l.comments, []) AS comments
+FROM movies m LEFT JOIN stats s ON s.movie_id = m.movie_id LEFT JOIN posters p ON p.movie_id = m.movie_id
+LEFT JOIN listed l ON l.movie_id = m.movie_id"""
+
+USER_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', seen) AS DATE) AS month FROM (
+    SELECT user_id, rated_at AS seen FROM ratings UNION ALL SELECT user_id, tagged_at FROM tags
+    UNION ALL SELECT user_id, called_at FROM api_calls UNION ALL SELECT user_id, {_posted('posted')} FROM comments)
+  WHERE user_id IS NOT NULL AND seen IS NOT NULL),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS n_users FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, n_users, count(*) AS n_active,
+       count(*) / n_users AS retention
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_month) GROUP BY ALL"""
+
+RECOMMENDATION_REASONS_SQL = "WITH" + PROFILES + f""",
+picks AS ({RECOMMEND_BY_TAG_SQL}),
+pairs AS (
+  SELECT p.user_id, p.rank, p.movie_id, c.movie_id AS because_id, c.rating AS because_rating,
+         list_cosine_similarity(a.vector, b.vector) AS similarity
+  FROM picks p JOIN cur c ON c.user_id = p.user_id JOIN cand a ON a.movie_id = p.movie_id JOIN cand b ON b.movie_id = c.movie_id),
+likest AS (SELECT *, max(similarity) OVER (PARTITION BY user_id, rank) AS highest FROM pairs)
+SELECT n.user_id, n.rank, n.movie_id, because_id, m.title AS because_title, because_rating, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, rank ORDER BY because_id) AS nth FROM likest WHERE similarity >= highest - 1e-9) n
+LEFT JOIN movies m ON m.movie_id = because_id
+WHERE nth = 1"""

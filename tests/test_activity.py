@@ -26,6 +26,8 @@ CASES = [
     ("register_users", sql.REGISTER_USERS_SQL),
     ("column_counts", sql.COLUMN_COUNTS_SQL),
     ("rated_count_calls", sql.RATED_COUNT_CALLS_SQL),
+    ("movie_pages", sql.MOVIE_PAGES_SQL),
+    ("user_retention", sql.USER_RETENTION_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     ("recommend_by_tag", sql.RECOMMEND_BY_TAG_SQL),
     ("exclude_seen", sql.EXCLUDE_SEEN_SQL),
     ("tag_documents", sql.TAG_DOCUMENTS_SQL),
+    ("recommendation_reasons", sql.RECOMMENDATION_REASONS_SQL),
 ]
 
 
@@ -69,3 +70,33 @@ def test_approximate_recall(spark, root):
         assert len({r.movie_id for r in got}) == len(got)
         recalls.append(len(want & {r.movie_id for r in got}) / len(want))
     assert np.mean(recalls) >= 0.9
+
+
+def test_suggested_genres_beat_the_commonest(spark, root):
+    genres = {}
+    for r in jobs.explode_genres(spark, root).collect():
+        genres.setdefault(r.movie_id, set()).add(r.genre)
+    got = jobs.suggest_genres(spark, root).collect()
+    vectors = {r.movie_id: np.array(r.vector) for r in content.movie_vectors(jobs.load_item_vectors(spark, root)).collect() if any(r.vector)}
+    listed = {r.movie_id for r in read_table(spark, root, "movies").collect()} & set(vectors)
+    held = {r.movie_id for r in got if r.held_out}
+    assert held <= set(genres) and {r.movie_id for r in got if not r.held_out} == listed - set(genres)
+    teachers = sorted((listed & set(genres)) - held)
+    for row in got[:50]:
+        near = sorted(teachers, key=lambda t: (-round(_cos(vectors[t], vectors[row.movie_id]), 9), t))[:15]
+        votes = {}
+        for t in near:
+            for genre in genres[t]:
+                votes[genre] = votes.get(genre, 0) + _cos(vectors[t], vectors[row.movie_id])
+        assert votes[row.genre] >= max(votes.values()) - 1e-6
+    if len(teachers) >= 100 and len(held) >= 30:
+        commonest = max({g for t in teachers for g in genres[t]}, key=lambda g: sum(g in genres[t] for t in teachers))
+        right = lambda guess: np.mean([guess(r) in genres[r.movie_id] for r in got if r.held_out])
+        assert right(lambda r: r.genre) >= right(lambda r: commonest) + 0.3
+
+
+def test_without_labelled_movies_no_genre_is_suggested(spark):
+    movies = spark.createDataFrame([(1, "a"), (2, "b")], "movie_id long, title string")
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 0.0])], "movie_id long, vector array<double>")
+    none = spark.createDataFrame([], "movie_id long, genre string")
+    assert [tuple(r) for r in content.suggest_genres(movies, none, vectors).collect()] == [(1, False, None)]
