@@ -688,7 +688,7 @@ cohorts AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user
 sizes AS (SELECT cohort_month, count(*) AS n_users FROM cohorts GROUP BY cohort_month)
 SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, n_users, count(*) AS n_active,
        count(*) / n_users AS retention
-FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_month) GROUP BY ALL"""
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, n_users"""
 
 RECOMMENDATION_REASONS_SQL = "WITH" + PROFILES + f""",
 picks AS ({RECOMMEND_BY_TAG_SQL}),
