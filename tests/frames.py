@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -28,6 +29,8 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
+    if type(v) is dt.date:
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
