@@ -809,4 +809,4 @@ def stream_factors(spark: SparkSession, root: str) -> DataFrame:
     start = fac.cells_of(_stored_vectors(job))
     streams.keep_factors_learning(streams.read_log(job.spark, root, "ratings"), start,
                                   job.store, job.store.root + "/_streams/factors")
-    return job.store.read(streams.FACTORS)
+    return streams.kept_factors(job.store).read().drop("version")

@@ -66,18 +66,14 @@ class Store:
         found = self.versions(name)
         return found[-1] if found else None
 
-    def publish(self, df: DataFrame, name: str, version: str | None = None,
-                partition_by: list[str] | None = None) -> str:
+    def publish(self, df: DataFrame, name: str, version: str | None = None) -> str:
         """Write ``df`` as a new complete version of ``name`` and return its path."""
         if version is None:
             version = new_version()
         elif version in self.versions(name):
             return self.version_path(name, version)
         path = self.version_path(name, version)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df.write.mode("overwrite").parquet(path)
         entry = self.spark.createDataFrame(
             [(name, version, None)], MANIFEST_SCHEMA
         ).withColumn("committed_at", F.current_timestamp())
@@ -106,10 +102,11 @@ class Store:
         """Add ``df`` to an append-only table as one committed batch."""
         return self.publish(df, name, batch)
 
-    def read_all(self, name: str, empty: DataFrame, after: str | None = None) -> DataFrame:
-        """Every committed batch of an append-only table, or those ``after`` a version
-        (``empty`` when there is none)."""
-        paths = [self.version_path(name, v) for v in self.versions(name) if after is None or v > after]
+    def read_all(self, name: str, empty: DataFrame, after: str | None = None, until: str | None = None) -> DataFrame:
+        """Every committed batch of an append-only table, or those ``after`` a version and up to
+        ``until`` one (``empty`` when there is none)."""
+        paths = [self.version_path(name, v) for v in self.versions(name)
+                 if (after is None or v > after) and (until is None or v <= until)]
         if not paths:
             return empty
         return self.spark.read.schema(empty.schema).parquet(*paths)

@@ -102,7 +102,7 @@ def test_online_learning_matches_one_batch_step(spark, root):
     store = Store(spark, tempfile.mkdtemp(prefix="stream-store-"))
     streams.keep_factors_learning(streams.read_log(spark, root, "ratings"), fac.cells_of(stored),
                                   store, store.root + "/_ck")
-    got = {(r.side, r.id, r.dim): r.value for r in store.read(streams.FACTORS).collect()}
+    got = {(r.side, r.id, r.dim): r.value for r in streams.kept_factors(store).read().collect()}
     current = current_ratings(read_table(spark, root, "ratings"))
     ids = (fac.side_ids(fac.USER, (current, "user_id"))
            .unionByName(fac.side_ids(fac.MOVIE, (current, "movie_id"))))
@@ -145,3 +145,25 @@ def test_changes_tell_what_they_replace(spark, tmp_path):
         found.append({(r.user_id, r.movie_id, r.rating, r.replaced) for r in newest.collect()})
     assert found == [{(1, 9, 4.0, None), (1, 17, 2.0, None), (2, 9, 1.0, None)}, {(1, 9, 5.0, 4.0)}, {(1, 9, 4.5, 5.0)}]
     assert {(r.movie_id, r.n_ratings, r.avg_rating) for r in streams.kept_stats(store).collect()} == {(9, 2, 2.75), (17, 1, 2.0)}
+
+
+@pytest.mark.parametrize("merge_every", [2, 100])
+def test_the_model_after_each_batch_stays_readable(spark, tmp_path, monkeypatch, merge_every):
+    monkeypatch.setattr(streams, "MERGE_EVERY", merge_every)
+    store = Store(spark, str(tmp_path / "store"))
+    start = spark.createDataFrame([("user", 1, d, 0.5) for d in range(1, 6)] + [("user", 50, d, 0.1) for d in range(1, 6)],
+                                  "side string, id long, dim int, value double")
+    cells = lambda df: {(r.side, r.id, r.dim): r.value for r in df.collect()}
+    seen = []
+    for user in (1, 2, 1):
+        rows = [(user, movie, 4.0, len(seen) * 10 + movie) for movie in (7, 8)]
+        (spark.createDataFrame(rows, "user_id long, movie_id long, rating double, seq long")
+         .selectExpr("user_id", "movie_id", "rating", "timestamp_seconds(seq) AS rated_at", "seq").coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "in")))
+        streams.keep_factors_learning(streams.read_folder(spark, str(tmp_path / "in"), "ratings"), start, store, str(tmp_path / "ck"))
+        seen.append(cells(streams.kept_factors(store).read()))
+    factors = streams.kept_factors(store)
+    versions = store.versions(factors.changes)
+    assert [cells(factors.read(at=v)) for v in versions] == seen and len(versions) == 3
+    assert seen[0]["user", 50, 1] == seen[2]["user", 50, 1] == 0.1 and seen[0]["user", 1, 1] != seen[2]["user", 1, 1]
+    assert {r.id for r in store.read(factors.changes, versions[1]).where("side = 'user'").collect()} == {2}
