@@ -59,10 +59,10 @@ def init_factors(ids: DataFrame, vectors: DataFrame, rank: int = 5, seed: int =
 
     value = first 8 hex digits of md5('seed:side:id:dim') / 2^32, in [0, 1).
     """
-    return cells_of(_cold_vectors(ids, vectors, rank, seed))
+    return cells_of(cold_vectors(ids, vectors, rank, seed))
 
 
-def _cold_vectors(ids: DataFrame, vectors: DataFrame, rank: int, seed: int) -> DataFrame:
+def cold_vectors(ids: DataFrame, vectors: DataFrame, rank: int = 5, seed: int = 0) -> DataFrame:
     """The values of ``init_factors`` as one vector per (side, id)."""
     missing = ids.select("side", "id").distinct().join(
         vectors.select("side", "id"), ["side", "id"], "left_anti")
@@ -74,7 +74,7 @@ def starting_vectors(ids: DataFrame, vectors: DataFrame, rank: int = 5,
                      seed: int = 0) -> DataFrame:
     """Vectors for every (side, id) of ``ids``: the stored one, else the cold-start values."""
     stored = vectors.join(ids.select("side", "id").distinct(), ["side", "id"], "left_semi")
-    return stored.unionByName(_cold_vectors(ids, vectors, rank, seed))
+    return stored.unionByName(cold_vectors(ids, vectors, rank, seed))
 
 
 def side_ids(side: str, *frames_and_columns) -> DataFrame:

@@ -495,12 +495,12 @@ def _new_factor_snapshot(job: Job, stored: DataFrame | None = None) -> str:
     """Write cold-start cells, then the stored cells with one learning step applied; return
     the version of the new factor snapshot (earlier snapshots stay readable)."""
     stored = materialize(_stored_vectors(job)) if stored is None else stored
-    cold = job.store.publish_and_read(fac.init_factors(_all_ids(job, job.current(reused=True)), stored),
-                                      "factor_init")
-    base = materialize(fac.cells_of(stored).unionByName(cold))
-    step = fac.gradient_step(job.current(reused=True), fac.assemble_factors(base), lr=0.5)
-    step = job.store.publish_and_read(step, "factor_step")
-    job.store.publish(fac.replace_cells(base, step), "factors")
+    current = job.current(reused=True)
+    cold = materialize(fac.cold_vectors(_all_ids(job, current), stored))
+    job.store.publish(fac.cells_of(cold), "factor_init")
+    vectors = stored.unionByName(cold)
+    step = job.store.publish_and_read(fac.gradient_step(current, vectors, lr=0.5), "factor_step")
+    job.store.publish(fac.replace_cells(fac.cells_of(vectors), step), "factors")
     return job.store.latest("factors")
 
 
