@@ -75,8 +75,9 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, size: Column | None =
         sources = sources.withColumn("weight", F.pow("source_size", F.lit(0.7)))
     else:
         sources = sources.join(weights.select(_source_key("source").alias("key"), "weight"), "key", "left")
-    parts = (counts.join(sizes.drop("n"), ["key", "step", "size"]).join(steps.select("key", "step", "first"), ["key", "step"])
-             .join(source_targets(sources, max_repeats), "key"))
+    # Targets reach the many counts by way of steps and sizes, never by a join on the source alone.
+    steps = steps.select("key", "step", "first").join(source_targets(sources, max_repeats), "key")
+    parts = counts.join(sizes.drop("n").join(steps, ["key", "step"]), ["key", "step", "size"])
 
     ranked = numbered(rows, parts, ["key", "step", "size"], ["slice"], ["spread"], "place")
     rate, nth = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.col("first") + F.col("earlier") + F.col("place")
