@@ -28,6 +28,7 @@ from marquee.session import materialize
 AXES = 8  # leading principal axes of the grid
 CELLS = 4  # grid cells per epsilon
 BLOCK, LEAF = 8192, 1024  # vectors that travel, and that are compared, together
+MEETING = 256  # blocks that one task pairs with the others
 
 
 def _unit(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -144,14 +145,17 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFr
 
     boxes = materialize(blocked.groupBy("block").agg(
         *[f(name).alias(f"{f.__name__}_{name}") for name in names for f in (F.min, F.max)]))
-    # Blocks meet where their stretches of the first axis, widened by epsilon, share a bin.
+    # Blocks meet where their stretches of the first axis, widened by epsilon, share a bin. Bins are
+    # few, so one side is dealt into shares by its block, and the other goes to every share.
+    shares = -(-n // (BLOCK * MEETING)) or 1
     bins = F.sequence(F.floor(F.col("min_axis0") / epsilon), F.floor(F.col("max_axis0") / epsilon))
     wider = F.sequence(F.floor(F.col("min_axis0") / epsilon) - 1, F.floor(F.col("max_axis0") / epsilon) + 1)
-    a, b = boxes.withColumn("bin", F.explode(bins)).alias("a"), boxes.withColumn("bin", F.explode(wider)).alias("b")
+    a = boxes.withColumn("share", F.pmod("block", F.lit(shares))).withColumn("bin", F.explode(bins)).alias("a")
+    b = boxes.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))).withColumn("bin", F.explode(wider)).alias("b")
     gaps = [F.greatest(F.col(f"a.min_{x}") - F.col(f"b.max_{x}"), F.col(f"b.min_{x}") - F.col(f"a.max_{x}"), F.lit(0.0))
             for x in names]
     near = sum((g * g for g in gaps), F.lit(0.0)) <= epsilon * epsilon + 1e-9
-    pairs = (a.join(b, "bin").where(near)
+    pairs = (a.join(b, ["bin", "share"]).where(near)
              .select(F.least("a.block", "b.block").alias("low"), F.greatest("a.block", "b.block").alias("high")).distinct())
     ends = pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
     found = materialize(blocked.select("block", "first_id", "copies", "vector").join(ends, "block")
