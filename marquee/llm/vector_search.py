@@ -20,7 +20,7 @@ from marquee.llm.vectors import matrix
 from marquee.session import materialize
 
 SLICE_BYTES = 64 << 20  # of the queries that are broadcast together
-TASK_PAIRS = 1 << 28  # queries times candidates of one task
+TASK_ROWS = 8192  # candidates of one task
 _AT_ONCE = 32  # queries scored together
 _RESULT = "query_id long, vec_id long, score long"
 
@@ -100,7 +100,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     slices = -(-asked * 8 * (width + 1) // SLICE_BYTES)
     candidates = rows.select("vec_id", "weights")
     if asked:
-        candidates = candidates.repartition(-(-rows.count() * -(-asked // slices) // TASK_PAIRS) or 1)
+        candidates = candidates.repartition(-(-rows.count() // TASK_ROWS))
     if slices > 1:
         candidates = materialize(candidates)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
