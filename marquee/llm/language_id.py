@@ -142,17 +142,17 @@ def with_language(docs: DataFrame, net: ByteConvNet | None) -> DataFrame:
                 part = batch.slice(at, 256)
                 best, score = np.full(part.num_rows, -1), np.zeros(part.num_rows)
                 if net is not None:
-                    windows, sizes, owner = cut(part.column("text"))
+                    windows, sizes, owner = cut(part.column("row").field("text"))
                     sums = np.zeros((part.num_rows, len(net.languages)))
                     np.add.at(sums, owner, net.probabilities(windows) * sizes[:, None])
-                    some = sums.sum(axis=1) > 0
+                    some = part.column("lettered").to_numpy(zero_copy_only=False) & (sums.sum(axis=1) > 0)
                     best[some] = sums[some].argmax(axis=1)
                     score[some] = sums[some].max(axis=1) / sums[some].sum(axis=1)
                 names = [net.languages[k] if k >= 0 else UNKNOWN for k in best]
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(names, pa.string()), pa.array(score)],
                                                  ["row", *outputs])
 
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("string"))
-    rows = docs.select(F.struct("*").alias("row"), lettered.alias("text"))
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     schema = rows.select("row").schema.add("lang_pred", "string").add("score", "double")
     return unpacked(rows.mapInArrow(run, schema), *outputs)
