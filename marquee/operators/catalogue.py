@@ -97,16 +97,16 @@ def item_cards(id_lists: DataFrame, movies: DataFrame, stats: DataFrame) -> Data
                     round_half_up("avg_rating").alias("avg_rating")))
 
 
-def _title_grams(movies: DataFrame, size: int) -> DataFrame:
-    """Distinct lower-case substrings of length ``size`` of each title (the search index)."""
-    low = F.lower(F.col("title"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(low) - size + 1, F.lit(0)))
-    return (movies.select("movie_id", "title", low.alias("_low"))
-            .filter(F.length("_low") >= size)
-            .select("movie_id", "title", "_low",
-                    F.explode(F.transform(starts, lambda i: F.substring(F.col("_low"), i, size)))
-                    .alias("gram"))
-            .dropDuplicates(["movie_id", "gram"]))
+def _title_parts(movies: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Each distinct part of the lower-case titles that has one of the ``lengths`` (one row, array ``sizes``)."""
+    starts = F.sequence(F.lit(1), F.length("_low") - F.col("size") + 1)
+    # Few bytes, but hundreds of parts each: dealt out over all cores.
+    spread = movies.repartition(movies.sparkSession.sparkContext.defaultParallelism, "movie_id")
+    return (spread.select("movie_id", "title", F.lower("title").alias("_low")).crossJoin(F.broadcast(lengths))
+            .select("movie_id", "title", "_low", F.explode("sizes").alias("size"))
+            .filter(F.length("_low") >= F.col("size"))
+            .select("movie_id", "title", F.explode(F.array_distinct(F.transform(
+                starts, lambda i: F.substring(F.col("_low"), i, F.col("size"))))).alias("term")))
 
 
 def _first_matches(matches: DataFrame, key: str, n: int) -> DataFrame:
@@ -116,34 +116,21 @@ def _first_matches(matches: DataFrame, key: str, n: int) -> DataFrame:
             .filter(F.col("rank") <= n).select(F.col(key).alias("term"), "rank", "movie_id", "title"))
 
 
-def search_titles(calls: DataFrame, movies: DataFrame, n: int = 10, gram: int = 3) -> DataFrame:
+def search_titles(calls: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """Up to ``n`` movies per logged search whose lower-cased title contains the literal term.
 
     Each distinct term is matched once and its answer joined back to the searches,
-    so a popular term costs one match. Titles are indexed by their distinct
-    lower-case substrings of up to ``gram`` letters. For a term of that length the
-    first ``n`` movies of the index entry are the answer. A longer term is joined to
-    the index on its rarest substring, then checked with ``contains``; no term is
-    compared with every title. The empty term matches every movie.
+    so a popular term costs one match. Titles are cut into all their parts of the
+    lengths that were searched for, and a part that equals a term is a match: no term
+    is compared with every title. The semi-join can only broadcast the terms, never the
+    parts, which are many more than the titles. The empty term matches every movie.
     """
     searches = (calls.filter((F.col("route") == "searchmovie") & F.col("arg").isNotNull())
                 .select("call_id", F.lower("arg").alias("term")))
-    terms = searches.select("term").distinct()
-    everything = movies.select("movie_id", "title").orderBy("movie_id").limit(n).withColumn("gram", F.lit(""))
-    answers = _first_matches(everything, "gram", n)
-    for size in range(1, gram + 1):
-        index = _title_grams(movies, size)
-        asked = terms.filter(F.length("term") == size).withColumnRenamed("term", "gram")
-        answers = answers.unionByName(_first_matches(index.join(asked, "gram", "left_semi"), "gram", n))
-
-    index = _title_grams(movies, gram)
-    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
-    starts = F.sequence(F.lit(1), F.length("term") - gram + 1)
-    pieces = terms.filter(F.length("term") > gram).select(
-        "term", F.explode(F.transform(starts, lambda i: F.substring("term", i, gram))).alias("gram"))
-    # Substrings found in no title drop out here; ``contains`` still rejects such terms.
-    rarest = (pieces.join(freq, "gram").groupBy("term")
-              .agg(F.min_by("gram", F.struct("_freq", "gram")).alias("gram")))
-    longer = rarest.join(index, "gram").filter(F.col("_low").contains(F.col("term")))
-    answers = answers.unionByName(_first_matches(longer, "term", n))
-    return searches.join(answers, "term").select("call_id", "rank", "movie_id", "title")
+    terms = searches.select("term").distinct().filter(F.col("term") != "")
+    everything = movies.select("movie_id", "title").orderBy("movie_id").limit(n).withColumn("term", F.lit(""))
+    lengths = terms.agg(F.collect_set(F.length("term")).alias("sizes"))
+    matches = _title_parts(movies, lengths).join(terms, "term", "left_semi").dropDuplicates(["term", "movie_id"])
+    answers = _first_matches(everything, "term", n).unionByName(_first_matches(matches, "term", n))
+    # Answers look as few as the movies and may be many more; they are not broadcast either.
+    return searches.join(answers.hint("merge"), "term").select("call_id", "rank", "movie_id", "title")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,16 @@ def test_years_of_titles_that_span_lines(spark):
     movies = spark.createDataFrame([(1, "Two\nlines (2010)", "Drama"), (2, "Two (2010)\nlines", "")], "movie_id long, title string, genres string")
     got = {r.movie_id: (r.title, r.release_year) for r in catalogue.clean_catalogue(movies).collect()}
     assert got == {1: ("Two\nlines", 2010), 2: ("Two (2010)\nlines", None)}
+
+
+def test_search_never_broadcasts_parts_of_titles(spark, tmp_path):
+    # Spark knows the size of a stored table and takes its parts to be as small.
+    spark.createDataFrame([(1, "Up")], "movie_id long, title string").write.parquet(f"{tmp_path}/movies")
+    movies = spark.read.parquet(f"{tmp_path}/movies")
+    calls = spark.createDataFrame([(1, "searchmovie", "up")], "call_id long, route string, arg string")
+    plan = catalogue.search_titles(calls, movies)._jdf.queryExecution().executedPlan().toString().split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    for at, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            below = itertools.takewhile(lambda x: depth(x) > depth(line), plan[at + 1:])
+            assert not any("Generate explode" in x for x in below)
