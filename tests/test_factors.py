@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -123,3 +125,12 @@ def test_training_in_order_equals_plain_loop(spark):
     assert len(got) == len(start)
     for row in got:
         assert np.allclose(row.vector, (p if row.side == "user" else q)[row.id], atol=1e-12)
+
+
+def test_step_stores_nothing_per_rating(spark):
+    current = spark.createDataFrame([(1, 2, 4.0, dt.datetime(2020, 1, 1))], "user_id long, movie_id long, rating double, rated_at timestamp")
+    vectors = spark.createDataFrame([("user", 1, [0.5] * 5), ("movie", 2, [0.5] * 5)], "side string, id long, vector array<double>")
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("rdd-*"))
+    assert factors.gradient_step(current, vectors).count() == 10
+    assert set(folder.glob("rdd-*")) == before
