@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.operators import als, factors, sequential
@@ -134,3 +135,10 @@ def test_step_stores_nothing_per_rating(spark):
     before = set(folder.glob("rdd-*"))
     assert factors.gradient_step(current, vectors).count() == 10
     assert set(folder.glob("rdd-*")) == before
+
+
+def test_ratings_that_share_nothing_have_one_level():
+    pairs = [(1, 1), (2, 2), (1, 2), (3, 3), (2, 3)]  # (user, movie) in order of time
+    batch = pa.RecordBatch.from_pylist([{"turn": 0, "part": part, "id": u, "movie_id": m, "rating": 3.0} for part in (0, 1) for u, m in pairs])
+    (levelled,) = sequential._levels(iter([batch]))
+    assert levelled.column("level").to_pylist() == [1, 1, 2, 1, 3] * 2
