@@ -141,4 +141,4 @@ def test_ratings_that_share_nothing_have_one_level():
     pairs = [(1, 1), (2, 2), (1, 2), (3, 3), (2, 3)]  # (user, movie) in order of time
     batch = pa.RecordBatch.from_pylist([{"turn": 0, "part": part, "id": u, "movie_id": m, "rating": 3.0} for part in (0, 1) for u, m in pairs])
     (levelled,) = sequential._levels(iter([batch]))
-    assert levelled.column("level").to_pylist() == [1, 1, 2, 1, 3] * 2
+    assert levelled.column("level").to_pylist() == [1, 1, 2, 1, 2] * 2
