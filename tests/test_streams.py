@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from functools import reduce
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
@@ -167,3 +168,18 @@ def test_the_model_after_each_batch_stays_readable(spark, tmp_path, monkeypatch,
     assert [cells(factors.read(at=v)) for v in versions] == seen and len(versions) == 3
     assert seen[0]["user", 50, 1] == seen[2]["user", 50, 1] == 0.1 and seen[0]["user", 1, 1] != seen[2]["user", 1, 1]
     assert {r.id for r in store.read(factors.changes, versions[1]).where("side = 'user'").collect()} == {2}
+
+
+def test_one_call_takes_the_ratings_of_many_users():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    columns, state = ["user_id", "movie_id", "at", "seq", "rating"], State()
+    call = lambda *rows: [tuple(r) for frame in streams._newest((0,), iter([pd.DataFrame([r], columns=columns) for r in rows]), state)
+                          for r in frame.astype(object).where(frame.notna(), None).to_numpy()]
+    assert call((1, 9, 5, 1, 4.0), (2, 9, 5, 2, 3.0), (1, 9, 6, 3, 2.0)) == [(1, 9, 6, 3, 2.0, None), (2, 9, 5, 2, 3.0, None)]
+    assert call((1, 9, 6, 3, 2.0), (2, 9, 7, 4, 1.0), (3, 9, 1, 5, 5.0)) == [(2, 9, 7, 4, 1.0, 3.0), (3, 9, 1, 5, 5.0, None)]
+    assert call((1, 9, 6, 3, 2.0), (2, 9, 1, 9, 5.0)) == []
