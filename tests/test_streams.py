@@ -183,3 +183,13 @@ def test_one_call_takes_the_ratings_of_many_users():
     assert call((1, 9, 5, 1, 4.0), (2, 9, 5, 2, 3.0), (1, 9, 6, 3, 2.0)) == [(1, 9, 6, 3, 2.0, None), (2, 9, 5, 2, 3.0, None)]
     assert call((1, 9, 6, 3, 2.0), (2, 9, 7, 4, 1.0), (3, 9, 1, 5, 5.0)) == [(2, 9, 7, 4, 1.0, 3.0), (3, 9, 1, 5, 5.0, None)]
     assert call((1, 9, 6, 3, 2.0), (2, 9, 1, 9, 5.0)) == []
+
+
+def test_the_number_of_remembered_tables_does_not_grow_with_the_users(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "STATE_PARTS", 8)
+    (spark.range(300).selectExpr("id AS user_id", "id % 7 AS movie_id", "3.5D AS rating", "timestamp_seconds(id) AS rated_at", "id AS seq")
+     .write.parquet(str(tmp_path / "in")))
+    store = Store(spark, str(tmp_path / "store"))
+    streams.keep_ratings_current(streams.read_folder(spark, str(tmp_path / "in"), "ratings"), store, str(tmp_path / "ck"))
+    assert spark.read.format("statestore").load(str(tmp_path / "ck")).count() <= 8
+    assert streams.kept_ratings(store).read().count() == 300
