@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from marquee.operators import als, similar
@@ -31,6 +34,21 @@ def test_similar_movies_in_small_blocks(spark, root, monkeypatch):
     assert_same(jobs.similar_movies(spark, root), root, sql.SIMILAR_MOVIES_SQL)
 
 
+def test_ratings_go_only_to_blocks_with_movies_of_their_user(spark, monkeypatch):
+    # Made up: 40 circles of 6 users who each rate the same 10 movies, from 0.5 to 5 and the other way round.
+    monkeypatch.setattr(similar, "BLOCK_RATINGS", 700)
+    monkeypatch.setattr(similar, "_PAIRS_AT_ONCE", 50)
+    rows = [(c * 6 + u, c * 10 + m, (m + 1) / 2 if u < 5 else (10 - m) / 2) for c in range(40) for u in range(6) for m in range(10)]
+    current = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    shared = spark.sparkContext.broadcast((np.arange(400), np.ones(400), np.arange(400) // 10))
+    sent = similar.send_to_blocks(similar.rating_lists(current), shared).collect()
+    assert {r.block for r in sent} == set(range(40))
+    assert sum(pq.read_table(io.BytesIO(r.ratings)).num_rows for r in sent) == len(rows)
+    found = similar.similar_movies(current).collect()
+    assert {r.movie_id for r in found} == set(range(400)) and {r.n_common for r in found} == {6}
+    assert all(r.movie_id // 10 == r.similar_id // 10 for r in found)
+
+
 def test_evaluation_leaves_the_store_alone(spark, root):
     job = Job(spark, root)
     jobs.recommend_all(spark, root)
