@@ -9,14 +9,19 @@ limit before the shuffle.
 
 Recommendation from a bounded pool (a top list) draws, per user, the k pool
 movies with the smallest keyed uniform. The pool is gathered into one array
-of at most n ids, attached to each user row, and the draw runs as an array
-expression, so no (user, movie) rows are materialised beyond the k kept.
+of at most n ids, attached to each user row, and the draw hashes its movies in
+Arrow batches, so no (user, movie) rows are materialised beyond the k kept.
 """
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions import keyed_uniform
 from marquee.operators.catalogue import GENRE_VOCABULARY, exact_genres, explode_genres
@@ -91,6 +96,30 @@ def _spread(users: DataFrame) -> DataFrame:
     return users.repartition(users.sparkSession.sparkContext.defaultParallelism, "user_id")
 
 
+def _smallest_draws(k: int, pool_type: T.ArrayType):
+    """The ``k`` movies of a pool with the smallest ``keyed_uniform``, given the text of its first keys."""
+    @F.arrow_udf(pool_type)
+    def draw(start: pa.Array, pool: pa.Array) -> pa.Array:
+        bounds, ids, pools, picked = pool.offsets.to_numpy(), pool.values.to_numpy(), {}, []
+        for text, at, end in zip(start.to_pylist(), bounds, bounds[1:]):
+            same = ids[at:end].tobytes()
+            if same not in pools:
+                movies = np.sort(ids[at:end])
+                pools[same] = movies, [b":%d" % m for m in movies.tolist()]
+            movies, keys = pools[same]
+            begun, digests = hashlib.md5(text.encode(), usedforsecurity=False), []
+            for key in keys:
+                one = begun.copy()
+                one.update(key)
+                digests.append(one.digest())
+            # The first 4 of 16 bytes are the uniform's 8 hex digits.
+            draws = np.frombuffer(b"".join(digests), ">u4")[::4]
+            picked.append(movies[np.argsort(draws, kind="stable")[:k]])
+        ends = np.cumsum([0, *map(len, picked)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([ids[:0], *picked])))
+    return draw
+
+
 def draw_from_pool(users: DataFrame, pools: DataFrame, k: int = 10, seed: int = 0,
                    key: list[str] | None = None) -> DataFrame:
     """Per user, the ``k`` pool movies with the smallest keyed uniform u, ties to the smaller id.
@@ -104,16 +133,15 @@ def draw_from_pool(users: DataFrame, pools: DataFrame, k: int = 10, seed: int =
         joined = users.join(F.broadcast(pools), key, "inner")
     else:
         joined = users.crossJoin(F.broadcast(pools))
-    scored = F.transform("_pool", lambda m: F.struct(
-        keyed_uniform(seed, F.col("user_id"), m).alias("u"), m.alias("movie_id")))
-    picked = joined.withColumn("_picked", F.slice(F.sort_array(scored), 1, k)).drop("_pool")
-    # The outer form keeps the optimizer from copying the array expression into
-    # a derived non-empty filter, which would evaluate it twice per user.
+    start = F.concat_ws(":", F.lit(str(seed)), F.col("user_id").cast("string"))
+    picked = joined.withColumn("_picked", _smallest_draws(k, pools.schema["_pool"].dataType)(start, "_pool")).drop("_pool")
+    # The outer form keeps the optimizer from copying the draw into a derived
+    # non-empty filter, which would evaluate it twice per user.
     out = picked.select(*[c for c in picked.columns if c != "_picked"],
                         F.posexplode_outer("_picked").alias("_pos", "_p"))
     return (out.filter(F.col("_p").isNotNull())
             .withColumn("rank", (F.col("_pos") + 1).cast("int"))
-            .withColumn("movie_id", F.col("_p.movie_id"))
+            .withColumn("movie_id", F.col("_p"))
             .drop("_pos", "_p"))
 
 

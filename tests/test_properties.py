@@ -131,6 +131,18 @@ def test_draws_are_distinct_pool_members(spark):
     assert len(small) == 39 * 3
 
 
+def test_draws_take_the_smallest_uniforms_without_sorting_a_pool_of_rows(spark):
+    users = spark.createDataFrame([(1,), (22,), (None,), (-3,)], "user_id long")
+    pool = spark.createDataFrame([(r, 7 * r - 20) for r in range(1, 41)], "rank int, movie_id long")
+    drawn = rankings.recommend_from_list(users, pool, k=6, seed=4)
+    u = users.crossJoin(pool).select("user_id", keyed_uniform(4, "user_id", "movie_id").alias("u"), "movie_id").collect()
+    want = {(user, rank, movie) for user in (1, 22, None, -3)
+            for rank, (_, movie) in enumerate(sorted((r.u, r.movie_id) for r in u if r.user_id == user)[:6], 1)}
+    assert {tuple(r) for r in drawn.collect()} == want
+    assert "sort_array" not in drawn._jdf.queryExecution().optimizedPlan().toString()
+    assert rankings.recommend_from_list(users, pool.limit(0)).count() == 0
+
+
 def test_store_versions_and_replays(spark):
     store = Store(spark, tempfile.mkdtemp(prefix="store-test-"))
     one = spark.createDataFrame([(1,)], "x long")
